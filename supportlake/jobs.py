@@ -101,3 +101,296 @@ def fact_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_support_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return model(spark, source_dir).fct_support_daily
+
+
+# ---------------------------------------------------------------- staging and marts
+
+def dim_agents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The agent dimension, stored as a mart table."""
+    m = model(spark, source_dir)
+    return _store(spark, source_dir).write(m.dim_agents, "mart", "dim_agents")
+
+
+def dim_departments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The department dimension, stored as a mart table."""
+    m = model(spark, source_dir)
+    return _store(spark, source_dir).write(m.dim_departments, "mart", "dim_departments")
+
+
+def dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension, stored as a mart table."""
+    m = model(spark, source_dir)
+    return _store(spark, source_dir).write(m.dim_calendar, "mart", "dim_calendar")
+
+
+def _store(spark: SparkSession, source_dir: str):
+    from supportlake.sources.tables import TableStore
+    return TableStore.for_source(spark, source_dir)
+
+
+# ---------------------------------------------------------------- reports
+
+def sla_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    m = model(spark, source_dir)
+    return reports.sla_by_department(m.fact_tickets, m.dim_departments)
+
+
+def agent_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    m = model(spark, source_dir)
+    return reports.agent_performance(m.fact_tickets, m.dim_agents)
+
+
+def team_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    m = model(spark, source_dir)
+    return reports.team_performance(m.fact_tickets, m.dim_agents)
+
+
+def agent_tenure_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    m = model(spark, source_dir)
+    return reports.agent_tenure_kpis(m.fact_tickets, m.dim_agents, "2025-11-01")
+
+
+def business_day_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    m = model(spark, source_dir)
+    return reports.business_day_patterns(m.fact_tickets, m.dim_calendar)
+
+
+def response_time_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    return reports.response_time_summary(model(spark, source_dir).fact_tickets)
+
+
+def csat_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    return reports.csat_breakdown(model(spark, source_dir).fact_tickets)
+
+
+def channel_issue_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    return reports.channel_issue_distribution(model(spark, source_dir).fact_tickets)
+
+
+def customer_ticket_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    return reports.customer_ticket_summary(model(spark, source_dir).fact_tickets)
+
+
+def survey_response_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    return reports.survey_response_rate(model(spark, source_dir).fact_tickets)
+
+
+def ticket_arrival_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    return reports.ticket_arrival_heatmap(model(spark, source_dir).fact_tickets)
+
+
+def department_monthly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    return reports.department_monthly_rollup(model(spark, source_dir).fact_tickets)
+
+
+def open_ticket_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    return reports.open_ticket_aging(model(spark, source_dir).fact_tickets, AS_OF)
+
+
+def inactive_agent_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    m = model(spark, source_dir)
+    return reports.inactive_agent_assignments(m.fact_tickets, m.dim_agents)
+
+
+def top_breaching_agents_per_team(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    m = model(spark, source_dir)
+    return reports.top_breaching_agents_per_team(m.fact_tickets, m.dim_agents)
+
+
+def repeat_contact_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import reports
+    return reports.repeat_contact_customers(model(spark, source_dir).fact_tickets)
+
+
+# ---------------------------------------------------------------- distributions
+
+def response_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import distributions
+    return distributions.response_time_percentiles(model(spark, source_dir).fact_tickets)
+
+
+def approx_resolution_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import distributions
+    return distributions.approx_resolution_quantiles(model(spark, source_dir).fact_tickets)
+
+
+def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import distributions
+    return distributions.approx_daily_distinct_customers(model(spark, source_dir).fact_tickets)
+
+
+def sampled_ticket_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import distributions
+    return distributions.sampled_ticket_audit(model(spark, source_dir).fact_tickets)
+
+
+# ---------------------------------------------------------------- backlog
+
+def open_ticket_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import backlog
+    m = model(spark, source_dir)
+    return backlog.open_ticket_days(m.fact_tickets, m.dim_calendar)
+
+
+def department_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import backlog
+    m = model(spark, source_dir)
+    return backlog.department_backlog_daily(m.fact_tickets, m.dim_calendar, m.dim_departments)
+
+
+def agent_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import backlog
+    m = model(spark, source_dir)
+    return backlog.agent_backlog_daily(m.fact_tickets, m.dim_calendar)
+
+
+# ---------------------------------------------------------------- time series
+
+def rolling_breach_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import timeseries
+    return timeseries.rolling_breach_rate(model(spark, source_dir).fct_support_daily)
+
+
+def support_weekly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import timeseries
+    return timeseries.support_weekly_rollup(model(spark, source_dir).fct_support_daily)
+
+
+def daily_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import timeseries
+    return timeseries.daily_volume_anomalies(model(spark, source_dir).fct_support_daily)
+
+
+def calendar_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import timeseries
+    m = model(spark, source_dir)
+    return timeseries.calendar_coverage_gaps(m.calendar_clean, m.fact_tickets)
+
+
+def calendar_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 121-day calendar source ending 2025-10-31, with the holidays of
+    the clean calendar."""
+    from pyspark.sql import functions as F
+    from supportlake.sources.calendar import calendar_spine as spine
+    holidays = model(spark, source_dir).calendar_clean.where(F.col("is_holiday") == F.lit(True)).select(
+        "calendar_date", "holiday_name")
+    return spine(spark, "2025-10-31", 120, holidays)
+
+
+# ---------------------------------------------------------------- quality
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight staging checks, stored as a table."""
+    from supportlake.plans import quality
+    m = model(spark, source_dir)
+    report = quality.quality_report(m.tickets_clean, m.agents_clean, m.departments_clean, m.surveys_clean)
+    return _store(spark, source_dir).write(report, "quality", "quality_report")
+
+
+def schema_test_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twelve schema tests, stored as a table."""
+    from supportlake.plans import quality
+    m = model(spark, source_dir)
+    report = quality.schema_test_report(m.tickets_clean, m.agents_clean, m.departments_clean,
+                                        m.fact_tickets, m.dim_calendar, m.dim_agents, m.dim_departments)
+    return _store(spark, source_dir).write(report, "quality", "schema_test_report")
+
+
+def orphan_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import quality
+    m = model(spark, source_dir)
+    return quality.orphan_fact_rows(m.fact_tickets, m.dim_agents, m.dim_departments)
+
+
+def orphan_surveys(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import quality
+    m = model(spark, source_dir)
+    return quality.orphan_surveys(m.surveys_clean, m.tickets_clean)
+
+
+def sentiment_rating_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import quality
+    return quality.sentiment_rating_conflicts(model(spark, source_dir).surveys_clean)
+
+
+def _raw_dict(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    raw = RawTables(spark, source_dir)
+    return {name: raw.table(name) for name in RawTables.NAMES}
+
+
+def duplicate_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import quality
+    return quality.duplicate_keys_report(_raw_dict(spark, source_dir))
+
+
+def duplicate_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import quality
+    return quality.duplicate_raw_rows(_raw_dict(spark, source_dir))
+
+
+def load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.sources.lineage import load_counts as counts
+    return counts(_raw_dict(spark, source_dir))
+
+
+def ticket_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split clean tickets into a valid table and a quarantine table; return
+    the quarantine."""
+    from supportlake.plans import quality
+    m = model(spark, source_dir)
+    store = _store(spark, source_dir)
+    validated = store.write(quality.ticket_validation(m.tickets_clean, m.departments_clean, m.agents_clean),
+                            "quality", "tickets_validated")
+    store.write(quality.valid_tickets(validated), "quality", "tickets_valid")
+    return store.write(quality.ticket_validation_quarantine(validated), "quality", "tickets_quarantine")
+
+
+# ---------------------------------------------------------------- history
+
+def ticket_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket periods across loads, stored as a history table."""
+    from supportlake.plans import history
+    periods = history.ticket_version_history(RawTables(spark, source_dir).tickets)
+    return _store(spark, source_dir).write(periods, "history", "ticket_version_history")
+
+
+def status_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import history
+    return history.status_transition_counts(history.ticket_version_history(RawTables(spark, source_dir).tickets))
+
+
+def agent_reassignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import history
+    return history.agent_reassignments(RawTables(spark, source_dir).tickets)
+
+
+def agent_handoff_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import history
+    return history.agent_handoff_components(history.agent_reassignments(RawTables(spark, source_dir).tickets))
+
+
+def agent_roster_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agent periods across roster loads, stored as a history table."""
+    from supportlake.plans import history
+    periods = history.agent_roster_history(RawTables(spark, source_dir).agents)
+    return _store(spark, source_dir).write(periods, "history", "agent_roster_history")
+
+
+def late_ticket_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import history
+    return history.late_ticket_arrivals(RawTables(spark, source_dir).tickets)

@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "supportlake") -> SparkSession:
+                  app_name: str = "supportlake", warehouse_dir: str | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Build (or reuse) a local session with the settings the jobs expect.
 
     On a cluster, create the session with the cluster's own configuration
@@ -31,8 +32,14 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 

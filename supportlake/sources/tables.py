@@ -124,7 +124,7 @@ class TableStore:
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(layer, name))
-        return self.read(layer, name, df.schema)
+        return self.read(layer, name).select(*df.columns)
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.path(layer, name))
