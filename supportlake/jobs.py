@@ -394,3 +394,126 @@ def agent_roster_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_ticket_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     from supportlake.plans import history
     return history.late_ticket_arrivals(RawTables(spark, source_dir).tickets)
+
+
+# ---------------------------------------------------------------- landing
+
+LANDING_TS = "2025-11-01 03:00:00"
+NEW_LOAD = 6
+
+
+def _append_load(store, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
+    from supportlake.plans.landing import append_load
+    return append_load(store, table, rows, batch_id)
+
+
+def land_ticket_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the dropped ticket CSV lines as load 6: accepted rows are
+    appended to the raw ticket table, bad lines go to a quarantine table and
+    per-file counts to a load log."""
+    from pyspark.sql import functions as F
+    from supportlake import schemas
+    from supportlake.sources.csv_lines import parse_csv_lines, with_file_ordered_seq
+    from supportlake.sources.lineage import stamp_lineage
+    from supportlake.sources.tables import scan_table
+    lines = scan_table(spark, source_dir, "ticket_csv_lines")
+    parsed = parse_csv_lines(lines, schemas.struct(*schemas.TICKET_DATA))
+    sequenced = with_file_ordered_seq(parsed.accepted, lines)
+    rows = stamp_lineage(sequenced, NEW_LOAD, LANDING_TS, source_file=F.col("file_name"))
+    store = _store(spark, source_dir)
+    store.write(parsed.rejected.withColumn("batch_id", F.lit(NEW_LOAD)), "quarantine", "ticket_csv_lines")
+    store.write(parsed.per_file.withColumn("batch_id", F.lit(NEW_LOAD)), "log", "ticket_csv_loads")
+    return _append_load(store, "raw_tickets", rows, NEW_LOAD)
+
+
+def land_survey_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decode the fetched survey responses once as load 6 and append the rows
+    to the raw survey table; failed or unparseable responses are
+    quarantined with their endpoint and status."""
+    from supportlake.sources.survey_feed import decode_survey_payloads
+    from supportlake.sources.tables import scan_table
+    payloads = scan_table(spark, source_dir, "survey_payloads")
+    decoded = decode_survey_payloads(payloads, NEW_LOAD, LANDING_TS)
+    store = _store(spark, source_dir)
+    store.write(decoded.quarantine, "quarantine", "survey_payloads")
+    return _append_load(store, "raw_surveys", decoded.rows, NEW_LOAD)
+
+
+def upsert_ticket_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge load 6 (the landed ticket CSV) into the stored current ticket
+    state: each ticket keeps its latest version."""
+    from supportlake.plans import refresh
+    store = _store(spark, source_dir)
+    new_load = land_ticket_csv(spark, source_dir)
+    state = refresh.ticket_state(store, RawTables(spark, source_dir).tickets, through_batch=5)
+    merged = refresh.upsert_tickets(store, state, new_load, through_batch=NEW_LOAD)
+    return merged.drop("row_seq")
+
+
+def export_daily_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the daily support fact as headered CSV and return the files read
+    back with the fact's declared types."""
+    from supportlake import schemas
+    from supportlake.sources.export import export_csv, read_csv
+    path = _store(spark, source_dir).path("export", "fct_support_daily_csv")
+    export_csv(model(spark, source_dir).fct_support_daily, path)
+    return read_csv(spark, path, schemas.FCT_SUPPORT_DAILY)
+
+
+# ---------------------------------------------------------------- refresh
+
+def reload_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and replace the five staging tables; publish ``stg_*`` views."""
+    from supportlake.plans import refresh
+    return refresh.reload_staging(RawTables(spark, source_dir), _store(spark, source_dir), AS_OF)
+
+
+def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily entry point: staging, dimensions, both facts, both quality
+    reports and load counts, all stored; returns the daily support fact."""
+    from supportlake.plans import refresh
+    return refresh.refresh_marts(RawTables(spark, source_dir), _store(spark, source_dir), AS_OF).fct_support_daily
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_store(spark: SparkSession, source_dir: str, name: str):
+    """A fresh store and checkpoint for one run of a streaming job."""
+    import uuid
+    from supportlake.session import checkpoint_root
+    from supportlake.sources.tables import TableStore
+    run = uuid.uuid4().hex[:8]
+    store = TableStore.for_source(spark, source_dir, suffix=f"{name}_{run}")
+    return store, f"{checkpoint_root(spark)}/{name}_{run}"
+
+
+def stream_ticket_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake import schemas
+    from supportlake.streaming import jobs as streams
+    store, checkpoint = _stream_store(spark, source_dir, "ticket_state")
+    stream = streams.table_stream(spark, source_dir, schemas.RAW["raw_tickets"], "raw_tickets.parquet")
+    return streams.ticket_state_stream(stream, store, checkpoint)
+
+
+def stream_daily_created(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake import schemas
+    from supportlake.streaming import jobs as streams
+    store, checkpoint = _stream_store(spark, source_dir, "daily_created")
+    stream = streams.table_stream(spark, source_dir, schemas.RAW["raw_tickets"], "raw_tickets.parquet")
+    return streams.daily_created_stream(stream, store, checkpoint)
+
+
+def stream_hourly_channel_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake import schemas
+    from supportlake.streaming import jobs as streams
+    store, checkpoint = _stream_store(spark, source_dir, "hourly_channel")
+    stream = streams.table_stream(spark, source_dir, schemas.RAW["raw_tickets"], "raw_tickets.parquet")
+    return streams.hourly_channel_stream(stream, store, checkpoint)
+
+
+def stream_survey_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake import schemas
+    from supportlake.streaming import jobs as streams
+    store, checkpoint = _stream_store(spark, source_dir, "survey_landing")
+    stream = streams.table_stream(spark, source_dir, schemas.SURVEY_PAYLOADS, "survey_payloads.parquet")
+    return streams.survey_landing_stream(stream, store, checkpoint, NEW_LOAD, LANDING_TS)

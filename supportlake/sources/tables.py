@@ -117,14 +117,15 @@ class TableStore:
         return f"{self.root}/{layer}/{name}"
 
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
-              partition_by: Sequence[str] | None = None, dynamic: bool = False) -> DataFrame:
+              partition_by: Sequence[str] | None = None, dynamic: bool = False,
+              read_back: bool = True) -> DataFrame | None:
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(layer, name))
-        return self.read(layer, name).select(*df.columns)
+        return self.read(layer, name).select(*df.columns) if read_back else None
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.path(layer, name))
