@@ -517,3 +517,37 @@ def stream_survey_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     store, checkpoint = _stream_store(spark, source_dir, "survey_landing")
     stream = streams.table_stream(spark, source_dir, schemas.SURVEY_PAYLOADS, "survey_payloads.parquet")
     return streams.survey_landing_stream(stream, store, checkpoint, NEW_LOAD, LANDING_TS)
+
+
+# ---------------------------------------------------------------- models
+
+def _save_model(spark: SparkSession, source_dir: str, name: str, run) -> DataFrame:
+    import datetime as dt
+    store = _store(spark, source_dir)
+    trained_on = dt.date.today().isoformat()
+    run.model.write().overwrite().save(store.path("models", f"{name}/{trained_on}"))
+    store.write(run.metrics, "models", f"{name}_metrics", mode="append")
+    return run.predictions
+
+
+def breach_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import models
+    m = model(spark, source_dir)
+    return _save_model(spark, source_dir, "breach_risk", models.breach_risk_scores(m.fact_tickets, m.dim_agents))
+
+
+def csat_rating_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import models
+    return _save_model(spark, source_dir, "csat_rating", models.csat_rating_model(model(spark, source_dir).fact_tickets))
+
+
+def resolution_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import models
+    return _save_model(spark, source_dir, "resolution_time",
+                       models.resolution_time_model(model(spark, source_dir).fact_tickets))
+
+
+def ticket_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supportlake.plans import models
+    return _save_model(spark, source_dir, "volume_forecast",
+                       models.ticket_volume_forecast(model(spark, source_dir).fct_support_daily))

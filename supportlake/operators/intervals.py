@@ -50,7 +50,8 @@ def open_counts(rows: DataFrame, calendar_dates: DataFrame, keys: Sequence[str],
     A sweep: +1 at the start and -1 at the end of each interval, summed per
     (key, date), then a running total per key over dates.  The shuffle
     carries partial sums per (key, date), never per row, and each window
-    partition holds one key's dates.  Dates before the calendar carry in.
+    partition holds one key's dates.  Dates before the calendar carry in.  A
+    calendar row without a date gets zero counts for every key.
     """
     measures = measures or {}
     opened = rows.where(ever_open(start, end))
@@ -72,4 +73,9 @@ def open_counts(rows: DataFrame, calendar_dates: DataFrame, keys: Sequence[str],
     totals = summed.select(*keys, F.col("_day").alias(date_col),
                            F.sum("_n").over(running).alias("open_rows"),
                            *[F.sum(m).over(running).alias(m) for m in measures])
-    return totals.join(broadcast_if_small(dates), F.col(date_col) == F.col("_day"), "left_semi")
+    dated = totals.join(broadcast_if_small(dates), F.col(date_col) == F.col("_day"), "left_semi")
+    has_undated = calendar_dates.select(F.count_if(F.col(date_col).isNull()) > 0).scalar()
+    undated = key_values.where(has_undated).select(
+        *keys, F.lit(None).cast("date").alias(date_col), F.lit(0).cast("long").alias("open_rows"),
+        *[F.lit(0).cast("long").alias(m) for m in measures])
+    return dated.unionByName(undated)

@@ -311,10 +311,10 @@ FROM dim_calendar c JOIN fact_tickets f
 WHERE f.ticket_id IS NOT NULL GROUP BY 1, 2""")
 
 ROLLING_BREACH_RATE_SQL = with_marts("""
-SELECT a.support_date, CAST(sum(b.sla_breach_count) AS BIGINT) AS breaches_7d,
-       CAST(sum(b.tickets_created) AS BIGINT) AS created_7d,
+SELECT a.support_date, CAST(coalesce(sum(b.sla_breach_count), 0) AS BIGINT) AS breaches_7d,
+       CAST(coalesce(sum(b.tickets_created), 0) AS BIGINT) AS created_7d,
        sum(b.sla_breach_count)::DOUBLE / nullif(sum(b.tickets_created), 0) AS breach_rate_7d
-FROM fct_support_daily a JOIN fct_support_daily b
+FROM fct_support_daily a LEFT JOIN fct_support_daily b
   ON b.support_date BETWEEN a.support_date - 6 AND a.support_date
 GROUP BY 1""")
 

@@ -3,7 +3,8 @@ rollup, volume anomalies, and calendar coverage gaps.
 
 The daily fact has one row per calendar date, so its windows run over a
 bounded number of rows; ranges are in calendar days, so a missing date
-shortens a window rather than shifting it.
+shortens a window rather than shifting it.  A row without a date has an
+empty window.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ def rolling_breach_rate(daily: DataFrame, days: int = 7) -> DataFrame:
     """Breaches over tickets created in the ``days`` calendar days ending on
     each date."""
     frame = Window.orderBy(_day_number("support_date")).rangeBetween(-(days - 1), 0)
+    dated = F.col("support_date").isNotNull()
     rolled = daily.select(
         "support_date",
-        F.sum("sla_breach_count").over(frame).cast("long").alias("breaches_7d"),
-        F.sum("tickets_created").over(frame).cast("long").alias("created_7d"),
+        F.when(dated, F.sum("sla_breach_count").over(frame)).otherwise(0).cast("long").alias("breaches_7d"),
+        F.when(dated, F.sum("tickets_created").over(frame)).otherwise(0).cast("long").alias("created_7d"),
     )
     return rolled.withColumn("breach_rate_7d", F.try_divide(
         F.col("breaches_7d").cast("double"), F.when(F.col("created_7d") != 0, F.col("created_7d").cast("double"))))
@@ -50,11 +52,12 @@ def daily_volume_anomalies(daily: DataFrame, history_days: int = 28, min_history
     ``history_days`` calendar days (population standard deviation)."""
     frame = Window.orderBy(_day_number("support_date")).rangeBetween(-history_days, -1)
     x = F.col("tickets_created").cast("double")
+    dated = F.col("support_date").isNotNull()
     stats = daily.select(
         "support_date", "tickets_created",
-        F.count(x).over(frame).alias("history_days"),
-        F.avg(x).over(frame).alias("baseline_mean"),
-        F.stddev_pop(x).over(frame).alias("baseline_std"),
+        F.when(dated, F.count(x).over(frame)).otherwise(0).alias("history_days"),
+        F.when(dated, F.avg(x).over(frame)).alias("baseline_mean"),
+        F.when(dated, F.stddev_pop(x).over(frame)).alias("baseline_std"),
     )
     usable = (F.col("history_days") >= min_history) & (F.col("baseline_std") != 0)
     z = F.when(usable, (x - F.col("baseline_mean")) / F.col("baseline_std"))
