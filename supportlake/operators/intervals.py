@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supportlake.operators.joins import broadcast_if_small
 
 
 def ever_open(start: str = "created_date", end: str = "resolved_date"):
@@ -27,7 +26,7 @@ def explode_open_days(rows: DataFrame, calendar_dates: DataFrame, date_col: str
     Each interval is clipped to the calendar's span before it is expanded, so
     rows open long before the calendar carry in without generating days
     outside it; dates the calendar lacks are removed by a semi join with the
-    (bounded, broadcast-checked) calendar.
+    calendar (a dimension Spark broadcasts when it is small).
     """
     dates = calendar_dates.select(F.col(date_col).alias("_day")).where(F.col("_day").isNotNull())
     first_day = dates.select(F.min("_day")).scalar()
@@ -37,7 +36,7 @@ def explode_open_days(rows: DataFrame, calendar_dates: DataFrame, date_col: str
     open_rows = rows.where(ever_open(start, end)).withColumns(
         {"_from": clipped_start, "_to": clipped_end}).where(F.col("_from") <= F.col("_to"))
     days = open_rows.withColumn(date_col, F.explode(F.sequence(F.col("_from"), F.col("_to")))).drop("_from", "_to")
-    return days.join(broadcast_if_small(dates.distinct()), F.col(date_col) == F.col("_day"), "left_semi")
+    return days.join(dates.distinct(), F.col(date_col) == F.col("_day"), "left_semi")
 
 
 def open_counts(rows: DataFrame, calendar_dates: DataFrame, keys: Sequence[str],
@@ -73,7 +72,7 @@ def open_counts(rows: DataFrame, calendar_dates: DataFrame, keys: Sequence[str],
     totals = summed.select(*keys, F.col("_day").alias(date_col),
                            F.sum("_n").over(running).alias("open_rows"),
                            *[F.sum(m).over(running).alias(m) for m in measures])
-    dated = totals.join(broadcast_if_small(dates), F.col(date_col) == F.col("_day"), "left_semi")
+    dated = totals.join(dates, F.col(date_col) == F.col("_day"), "left_semi")
     has_undated = calendar_dates.select(F.count_if(F.col(date_col).isNull()) > 0).scalar()
     undated = key_values.where(has_undated).select(
         *keys, F.lit(None).cast("date").alias(date_col), F.lit(0).cast("long").alias("open_rows"),

@@ -1,4 +1,14 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers.
+
+Dimension lookups leave the join strategy to Spark's own size checks: the
+planner broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution turns a
+sort-merge join into a broadcast join once a shuffled side proves small at
+run time.  Beyond those limits the join stays a shuffle join, so nothing
+that grows with the data is shipped whole to every task.
+``broadcast_if_small`` is the explicit form, for callers that want the
+check made up front.
+"""
 
 from __future__ import annotations
 
@@ -21,10 +31,10 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     return df
 
 
-def lookup(left: DataFrame, right: DataFrame, condition: Column | str | list, how: str = "left",
-           row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``left`` to a dimension ``right``, broadcasting it when it is small."""
-    return left.join(broadcast_if_small(right, row_limit), condition, how)
+def lookup(left: DataFrame, right: DataFrame, condition: Column | str | list, how: str = "left") -> DataFrame:
+    """Join ``left`` to a dimension ``right``; Spark broadcasts the dimension
+    when its planned or measured size is under the broadcast threshold."""
+    return left.join(right, condition, how)
 
 
 def anti_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
@@ -37,4 +47,4 @@ def anti_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key
     """
     parent_keys = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     rows = child if include_null else child.where(F.col(child_key).isNotNull())
-    return rows.join(broadcast_if_small(parent_keys), F.col(child_key) == F.col("_parent_key"), "left_anti")
+    return rows.join(parent_keys, F.col(child_key) == F.col("_parent_key"), "left_anti")

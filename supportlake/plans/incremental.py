@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from supportlake import schemas
 from supportlake.functions import ntz_literal, sla_breach_flag
 from supportlake.operators.dedup import keep_last
-from supportlake.operators.joins import broadcast_if_small
 from supportlake.plans import marts, staging
 from supportlake.plans.refresh import STATE_BUCKETS, _bucket, keyed_state, upsert_latest
 from supportlake.sources.tables import RawTables, TableStore, conform
@@ -65,7 +64,7 @@ def _ids(df: DataFrame, col: str = "ticket_id") -> DataFrame:
 
 
 def _null_safe_semi(df: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    return df.join(broadcast_if_small(ids), F.col("ticket_id").eqNullSafe(F.col("_id")), how)
+    return df.join(ids, F.col("ticket_id").eqNullSafe(F.col("_id")), how)
 
 
 def apply_load(store: TableStore, load: dict[str, DataFrame], as_of: str) -> DataFrame:
@@ -77,7 +76,7 @@ def apply_load(store: TableStore, load: dict[str, DataFrame], as_of: str) -> Dat
 
     survey_keys = surveys_new.select(F.col("survey_id").alias("_sid")).distinct()
     old_survey_tickets = store.read("state", "surveys").join(
-        broadcast_if_small(survey_keys), F.col("survey_id").eqNullSafe(F.col("_sid")), "left_semi")
+        survey_keys, F.col("survey_id").eqNullSafe(F.col("_sid")), "left_semi")
     affected = _ids(tickets_new).unionByName(_ids(surveys_new)).unionByName(_ids(old_survey_tickets))
     affected = store.write(affected.distinct(), "state", "_affected_seed")
 
@@ -96,17 +95,18 @@ def apply_load(store: TableStore, load: dict[str, DataFrame], as_of: str) -> Dat
     surveys = upsert_latest(store, "surveys", conform(surveys_new, schemas.RAW["raw_surveys"]), "survey_id")
 
     fact_base = store.read("mart", "fact_base")
-    dept_tickets = fact_base.join(broadcast_if_small(changed_departments),
+    dept_tickets = fact_base.join(changed_departments,
                                   F.col("department_id").eqNullSafe(F.col("_dept")), "left_semi")
     affected = store.write(affected.unionByName(_ids(dept_tickets)).distinct(), "state", "_affected")
 
     touched_tickets = _null_safe_semi(tickets.drop("_bucket"), affected, "left_semi")
     touched_surveys = surveys.drop("_bucket").join(
-        broadcast_if_small(affected), F.col("ticket_id") == F.col("_id"), "left_semi")
+        affected, F.col("ticket_id") == F.col("_id"), "left_semi")
     recomputed = _fact_rows(touched_tickets, touched_surveys, new_departments, as_of)
 
     buckets = affected.select(_bucket("_id").alias("_bucket")).distinct()
-    kept = _null_safe_semi(fact_base.join(broadcast_if_small(buckets), "_bucket", "left_semi"),
+    # At most STATE_BUCKETS rows, so the set is safe to ship to every task.
+    kept = _null_safe_semi(fact_base.join(F.broadcast(buckets), "_bucket", "left_semi"),
                            affected, "left_anti")
     rewritten = kept.drop("_bucket").unionByName(recomputed).withColumn("_bucket", _bucket("ticket_id"))
     staged = store.write(rewritten, "mart", "_fact_base_staged")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from supportlake import schemas
 from supportlake.operators.dedup import keep_last
-from supportlake.operators.joins import broadcast_if_small
 from supportlake.plans import marts, quality, staging
 from supportlake.sources.lineage import load_counts
 from supportlake.sources.tables import RawTables, TableStore, conform
@@ -127,7 +126,8 @@ def upsert_latest(store: TableStore, name: str, new_rows: DataFrame, key: str,
     state = store.read("state", name)
     incoming = new_rows.withColumn("_bucket", _bucket(key, buckets))
     touched = incoming.select("_bucket").distinct()
-    current = state.join(broadcast_if_small(touched), "_bucket", "left_semi")
+    # At most ``buckets`` rows, so the set is safe to ship to every task.
+    current = state.join(F.broadcast(touched), "_bucket", "left_semi")
     merged = keep_last(current.unionByName(incoming.select(*state.columns)), [key])
     staged = store.write(merged, "state", f"_{name}_staged")
     store.write(staged, "state", name, partition_by=["_bucket"], dynamic=True)

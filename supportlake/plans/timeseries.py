@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supportlake.operators.joins import broadcast_if_small
 
 
 def _day_number(c: str) -> F.Column:
@@ -75,7 +74,7 @@ def calendar_coverage_gaps(calendar_clean: DataFrame, fact: DataFrame) -> DataFr
     created = fact.where(F.col("created_date").isNotNull()).groupBy(
         F.col("created_date").alias("missing_date")).agg(F.count("ticket_id").alias("tickets_created"))
     candidates = span.unionByName(created.select("missing_date")).distinct()
-    missing = candidates.join(broadcast_if_small(dates), F.col("missing_date") == F.col("calendar_date"), "left_anti")
+    missing = candidates.join(dates, F.col("missing_date") == F.col("calendar_date"), "left_anti")
     return missing.join(created, "missing_date", "left").select(
         "missing_date",
         F.coalesce(F.col("tickets_created"), F.lit(0)).cast("long").alias("tickets_created"),

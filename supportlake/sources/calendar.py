@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlake.operators.joins import broadcast_if_small
 
 
 def calendar_spine(spark: SparkSession, end: str | dt.date, days: int, holidays: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def calendar_spine(spark: SparkSession, end: str | dt.date, days: int, holidays:
     spine = spark.range(days + 1).select(F.date_sub(end_date, F.col("id").cast("int")).alias("calendar_date"))
     names = holidays.select(F.col("calendar_date").alias("_h_date"), F.col("holiday_name").alias("_h_name"),
                             F.lit(True).alias("_is_holiday"))
-    joined = spine.join(broadcast_if_small(names), F.col("calendar_date") == F.col("_h_date"), "left")
+    joined = spine.join(names, F.col("calendar_date") == F.col("_h_date"), "left")
     return joined.select(
         "calendar_date",
         (F.weekday("calendar_date") >= 5).alias("is_weekend"),

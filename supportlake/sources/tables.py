@@ -31,10 +31,13 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def scan_table(spark: SparkSession, source_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read ``<source_dir>/<name>.parquet``, conformed to its declared schema."""
+    """Read ``<source_dir>/<name>.parquet`` with its declared schema (no
+    footer inference; a column the files lack reads as NULL)."""
     declared = schema or schemas.RAW.get(name) or schemas.LANDING.get(name)
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-    return conform(df, declared) if declared is not None else df
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    if declared is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(declared).parquet(path)
 
 
 class RawTables:
@@ -51,12 +54,15 @@ class RawTables:
         self.spark = spark
         self.source_dir = source_dir
         self.extra_loads = extra_loads or {}
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        df = scan_table(self.spark, self.source_dir, name)
-        for extra in self.extra_loads.get(name, ()):
-            df = df.unionByName(conform(extra, schemas.RAW[name]))
-        return df
+        if name not in self._tables:
+            df = scan_table(self.spark, self.source_dir, name)
+            for extra in self.extra_loads.get(name, ()):
+                df = df.unionByName(conform(extra, schemas.RAW[name]))
+            self._tables[name] = df
+        return self._tables[name]
 
     @property
     def tickets(self) -> DataFrame:
