@@ -14,6 +14,7 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     (df.write.mode(mode)
      .option("header", True).option("sep", ",").option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
      .csv(path))
 
@@ -23,5 +24,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: s
     return (spark.read.schema(ddl(schema))
             .option("header", True).option("sep", ",").option("quote", '"').option("escape", '"')
             .option("nullValue", null_value).option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
             .csv(path))
