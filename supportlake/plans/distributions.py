@@ -12,25 +12,29 @@ from supportlake.operators.percentiles import nearest_rank
 
 def response_time_percentiles(fact: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of first-response and
-    resolution minutes per department (NULL one group)."""
-    departments = fact.groupBy("department_id").agg(
-        F.count("first_response_minutes").alias("n_response"),
-        F.count("resolution_minutes").alias("n_resolution"))
-    response = nearest_rank(fact, "department_id", "first_response_minutes", (0.5, 0.9)).select(
-        F.col("department_id").alias("_r_dept"), F.col("p_0").alias("p50_first_response_minutes"),
-        F.col("p_1").alias("p90_first_response_minutes"))
-    resolution = nearest_rank(fact, "department_id", "resolution_minutes", (0.5, 0.9)).select(
-        F.col("department_id").alias("_s_dept"), F.col("p_0").alias("p50_resolution_minutes"),
-        F.col("p_1").alias("p90_resolution_minutes"))
-    joined = (departments
-              .join(response, F.col("department_id").eqNullSafe(F.col("_r_dept")), "left")
-              .join(resolution, F.col("department_id").eqNullSafe(F.col("_s_dept")), "left"))
+    resolution minutes per department (NULL one group).
+
+    Both measures go through one pass of the fact in long form (department,
+    measure, value), so the fact is computed once."""
+    measures = ("first_response_minutes", "resolution_minutes")
+    long = fact.select("department_id", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])).alias("_m")).select(
+        "department_id", "_m.measure", "_m.value")
+    ranks = nearest_rank(long, ["department_id", "measure"], "value", (0.5, 0.9))
+    departments = long.select("department_id").distinct()
     m = schemas.MINUTES
-    return joined.select(
-        "department_id", "n_response",
-        F.col("p50_first_response_minutes").cast(m), F.col("p90_first_response_minutes").cast(m),
-        "n_resolution",
-        F.col("p50_resolution_minutes").cast(m), F.col("p90_resolution_minutes").cast(m))
+    out = departments
+    for name, prefix, n_col in (("first_response_minutes", "first_response", "n_response"),
+                                ("resolution_minutes", "resolution", "n_resolution")):
+        part = ranks.where(F.col("measure") == name).select(
+            F.col("department_id").alias(f"_d_{prefix}"), F.col("n").alias(n_col),
+            F.col("p_0").cast(m).alias(f"p50_{prefix}_minutes"), F.col("p_1").cast(m).alias(f"p90_{prefix}_minutes"))
+        out = out.join(part, F.col("department_id").eqNullSafe(F.col(f"_d_{prefix}")), "left")
+    return out.select(
+        "department_id", F.coalesce("n_response", F.lit(0)).alias("n_response"),
+        "p50_first_response_minutes", "p90_first_response_minutes",
+        F.coalesce("n_resolution", F.lit(0)).alias("n_resolution"),
+        "p50_resolution_minutes", "p90_resolution_minutes")
 
 
 def approx_resolution_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
