@@ -76,31 +76,42 @@ def model(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> Model:
 
 
 def stage_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).tickets_clean
+    """Clean tickets, replacing the staging ticket table."""
+    return _store(spark, source_dir).write(model(spark, source_dir).tickets_clean, "staging", "tickets_clean")
 
 
 def stage_agents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).agents_clean
+    """Clean agents, replacing the staging agent table."""
+    return _store(spark, source_dir).write(model(spark, source_dir).agents_clean, "staging", "agents_clean")
 
 
 def stage_departments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).departments_clean
+    """Clean departments, replacing the staging department table."""
+    return _store(spark, source_dir).write(model(spark, source_dir).departments_clean, "staging",
+                                           "departments_clean")
 
 
 def stage_surveys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).surveys_clean
+    """Clean surveys, replacing the staging survey table."""
+    return _store(spark, source_dir).write(model(spark, source_dir).surveys_clean, "staging", "surveys_clean")
 
 
 def stage_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).calendar_clean
+    """Clean calendar, replacing the staging calendar table."""
+    return _store(spark, source_dir).write(model(spark, source_dir).calendar_clean, "staging", "calendar_clean")
 
 
 def fact_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).fact_tickets
+    """The ticket fact, stored as a mart table."""
+    return _store(spark, source_dir).write(model(spark, source_dir).fact_tickets, "mart", "fact_tickets")
 
 
 def fct_support_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).fct_support_daily
+    """The daily support fact, stored as a mart table, in date order."""
+    from pyspark.sql import functions as F
+    stored = _store(spark, source_dir).write(model(spark, source_dir).fct_support_daily, "mart",
+                                             "fct_support_daily")
+    return stored.orderBy(F.col("support_date").asc_nulls_last())
 
 
 # ---------------------------------------------------------------- staging and marts

@@ -3,18 +3,18 @@
 State kept between loads (all stored tables):
 
 * ``state/tickets`` and ``state/surveys``: the latest raw version per key,
-  partitioned by a hash bucket of the key;
+  partitioned by the load in which the key first arrived;
 * ``state/departments`` and ``state/calendar``: latest raw versions of the
   two small reference tables;
-* ``mart/fact_base``: the ticket fact without the breach flag, partitioned by
-  the same buckets as the ticket state.
+* ``mart/fact_base``: the ticket fact without the breach flag, partitioned
+  like the ticket state.
 
 The breach flag of an open ticket depends on ``as_of``, so it is derived
 from stored columns when the fact is read rather than stored.  A new load
 then changes only the fact rows of affected tickets: tickets with a new
 version, tickets a changed survey points at (before or after the change),
-and tickets of departments whose clean row changed.  Only their buckets are
-rewritten.  The result equals a full rebuild over all loads.
+and tickets of departments whose clean row changed.  Only their partitions
+are rewritten.  The result equals a full rebuild over all loads.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from supportlake import schemas
 from supportlake.functions import ntz_literal, sla_breach_flag
 from supportlake.operators.dedup import keep_last
 from supportlake.plans import marts, staging
-from supportlake.plans.refresh import STATE_BUCKETS, _bucket, keyed_state, upsert_latest
+from supportlake.plans.refresh import FIRST_BATCH, keyed_state, upsert_latest
 from supportlake.sources.tables import RawTables, TableStore, conform
 
 FACT_BASE_COLUMNS = [f.name for f in schemas.FACT_TICKETS.fields if f.name != "sla_breached_flag"]
@@ -52,11 +52,17 @@ def build_state(store: TableStore, raw: RawTables, as_of: str) -> DataFrame:
     surveys = keyed_state(store, "surveys", raw.surveys, "survey_id")
     departments = store.write(keep_last(raw.departments, ["department_id"]), "state", "departments")
     calendar = store.write(keep_last(raw.calendar, ["calendar_date"]), "state", "calendar")
-    fact = _fact_rows(tickets, surveys, staging.stage_departments(departments), as_of)
-    base = store.write(fact.withColumn("_bucket", _bucket("ticket_id")), "mart", "fact_base",
-                       partition_by=["_bucket"])
+    fact = _with_first_batch(_fact_rows(tickets.drop(FIRST_BATCH), surveys.drop(FIRST_BATCH),
+                                        staging.stage_departments(departments), as_of), tickets)
+    base = store.write(fact, "mart", "fact_base", partition_by=[FIRST_BATCH])
     return marts.fct_support_daily(marts.dim_calendar(staging.stage_calendar(calendar)),
-                                   with_breach_flag(base.drop("_bucket"), as_of))
+                                   with_breach_flag(base.drop(FIRST_BATCH), as_of))
+
+
+def _with_first_batch(fact: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Tag fact rows with their ticket's state partition."""
+    parts = tickets.select(F.col("ticket_id").alias("_t"), FIRST_BATCH)
+    return fact.join(parts, F.col("ticket_id").eqNullSafe(F.col("_t"))).drop("_t")
 
 
 def _ids(df: DataFrame, col: str = "ticket_id") -> DataFrame:
@@ -99,18 +105,16 @@ def apply_load(store: TableStore, load: dict[str, DataFrame], as_of: str) -> Dat
                                   F.col("department_id").eqNullSafe(F.col("_dept")), "left_semi")
     affected = store.write(affected.unionByName(_ids(dept_tickets)).distinct(), "state", "_affected")
 
-    touched_tickets = _null_safe_semi(tickets.drop("_bucket"), affected, "left_semi")
-    touched_surveys = surveys.drop("_bucket").join(
+    touched_tickets = _null_safe_semi(tickets, affected, "left_semi")
+    touched_surveys = surveys.drop(FIRST_BATCH).join(
         affected, F.col("ticket_id") == F.col("_id"), "left_semi")
-    recomputed = _fact_rows(touched_tickets, touched_surveys, new_departments, as_of)
-
-    buckets = affected.select(_bucket("_id").alias("_bucket")).distinct()
-    # At most STATE_BUCKETS rows, so the set is safe to ship to every task.
-    kept = _null_safe_semi(fact_base.join(F.broadcast(buckets), "_bucket", "left_semi"),
-                           affected, "left_anti")
-    rewritten = kept.drop("_bucket").unionByName(recomputed).withColumn("_bucket", _bucket("ticket_id"))
-    staged = store.write(rewritten, "mart", "_fact_base_staged")
-    store.write(staged, "mart", "fact_base", partition_by=["_bucket"], dynamic=True)
+    recomputed = _with_first_batch(
+        _fact_rows(touched_tickets.drop(FIRST_BATCH), touched_surveys, new_departments, as_of), touched_tickets)
+
+    parts = touched_tickets.select(FIRST_BATCH).distinct()
+    kept = _null_safe_semi(fact_base.join(parts, FIRST_BATCH, "left_semi"), affected, "left_anti")
+    staged = store.write(kept.unionByName(recomputed), "mart", "_fact_base_staged")
+    store.write(staged, "mart", "fact_base", partition_by=[FIRST_BATCH], dynamic=True)
     store.write(departments, "state", "departments")
 
     calendar = store.write(
@@ -118,6 +122,6 @@ def apply_load(store: TableStore, load: dict[str, DataFrame], as_of: str) -> Dat
             conform(load["raw_calendar"], schemas.RAW["raw_calendar"])), ["calendar_date"]),
         "state", "_calendar_next")
     store.write(calendar, "state", "calendar")
-    fact = with_breach_flag(store.read("mart", "fact_base").drop("_bucket"), as_of)
+    fact = with_breach_flag(store.read("mart", "fact_base").drop(FIRST_BATCH), as_of)
     dim = marts.dim_calendar(staging.stage_calendar(store.read("state", "calendar")))
     return marts.fct_support_daily(dim, fact)

@@ -99,38 +99,51 @@ def refresh_marts(raw: RawTables, store: TableStore, as_of: str = staging.DEFAUL
 
 # ---------------------------------------------------------------- keyed state
 
-STATE_BUCKETS = 64
+# Keyed state tables are partitioned by ``_first_batch``: the load in which a
+# key first arrived.  A key's rows never change partition, so an upsert
+# rewrites only the partitions of the keys it touches; new keys land in the
+# new load's partition, and corrections touch the (usually recent) loads
+# their keys came from.
+FIRST_BATCH = "_first_batch"
 
 
-def _bucket(key: str, buckets: int = STATE_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _key_match(key: str, other: str) -> F.Column:
+    return F.col(key).eqNullSafe(F.col(other))
 
 
-def keyed_state(store: TableStore, name: str, rows: DataFrame, key: str,
-                buckets: int = STATE_BUCKETS) -> DataFrame:
-    """The stored latest version per key, created from ``rows`` when absent.
-    The table is partitioned by a hash bucket of the key so later upserts
-    rewrite only the buckets a load touches."""
+def keyed_state(store: TableStore, name: str, rows: DataFrame, key: str) -> DataFrame:
+    """The stored latest version per key (NULL one key), created from
+    ``rows`` when absent."""
     if not store.exists("state", name):
-        latest = keep_last(rows, [key]).withColumn("_bucket", _bucket(key, buckets))
-        store.write(latest, "state", name, partition_by=["_bucket"])
+        latest = keep_last(rows, [key])
+        first = rows.groupBy(F.col(key).alias("_k")).agg(F.min("batch_id").alias(FIRST_BATCH))
+        tagged = latest.join(first, _key_match(key, "_k")).drop("_k")
+        store.write(tagged, "state", name, partition_by=[FIRST_BATCH])
     return store.read("state", name)
 
 
-def upsert_latest(store: TableStore, name: str, new_rows: DataFrame, key: str,
-                  buckets: int = STATE_BUCKETS) -> DataFrame:
+def first_batches(state: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
+    """``(key, _first_batch)`` for every key of ``new_rows``: the stored
+    partition for known keys, the earliest load in ``new_rows`` for new ones."""
+    incoming = new_rows.groupBy(F.col(key).alias("_k")).agg(F.min("batch_id").alias("_new_first"))
+    known = state.select(F.col(key).alias("_s"), F.col(FIRST_BATCH).alias("_known_first"))
+    return incoming.join(known, _key_match("_k", "_s"), "left").select(
+        F.col("_k"), F.coalesce("_known_first", "_new_first").alias(FIRST_BATCH))
+
+
+def upsert_latest(store: TableStore, name: str, new_rows: DataFrame, key: str) -> DataFrame:
     """Merge a load into the stored state: per key (NULL one key) the version
-    with the highest ``batch_id``, then ``row_seq``.  Only hash buckets holding
-    a key of the load are recomputed and replaced; merging the same load
-    again changes nothing."""
+    with the highest ``batch_id``, then ``row_seq``.  Only the partitions of
+    the load's keys are recomputed and replaced; merging the same load again
+    changes nothing."""
     state = store.read("state", name)
-    incoming = new_rows.withColumn("_bucket", _bucket(key, buckets))
-    touched = incoming.select("_bucket").distinct()
-    # At most ``buckets`` rows, so the set is safe to ship to every task.
-    current = state.join(F.broadcast(touched), "_bucket", "left_semi")
+    assigned = store.write(first_batches(state, new_rows, key), "state", f"_{name}_assigned")
+    touched = assigned.select(FIRST_BATCH).distinct()
+    current = state.join(touched, FIRST_BATCH, "left_semi")
+    incoming = new_rows.join(assigned, _key_match(key, "_k")).drop("_k")
     merged = keep_last(current.unionByName(incoming.select(*state.columns)), [key])
     staged = store.write(merged, "state", f"_{name}_staged")
-    store.write(staged, "state", name, partition_by=["_bucket"], dynamic=True)
+    store.write(staged, "state", name, partition_by=[FIRST_BATCH], dynamic=True)
     return store.read("state", name)
 
 

@@ -8,6 +8,7 @@ Decoding is a built-in ``from_json`` on executors.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,14 @@ ELEMENT = T.StructType([
 # A JSON number, or text holding one.
 NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
+# Executors get the fetch helper by value, so they need not have the
+# package installed.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 # Array positions per response that row_seq reserves.
 POSITIONS_PER_RESPONSE = 1_000_000
 
@@ -71,3 +80,47 @@ def decode_survey_payloads(payloads: DataFrame, batch_id: int, ingestion_ts: str
         seq.cast("long").alias("row_seq"),
     )
     return DecodedFeed(rows, quarantine)
+
+
+RESPONSE_SCHEMA = T.StructType([
+    T.StructField("payload_id", T.LongType()), T.StructField("endpoint", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
+
+def _fetch_batches(timeout_seconds: float):
+    import datetime as dt
+    import urllib.error
+    import urllib.request
+
+    import pandas as pd
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for payload_id, url in zip(batch["payload_id"], batch["endpoint"]):
+                fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                try:
+                    with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
+                        status = getattr(response, "status", None) or 200
+                        body = response.read().decode("utf-8", errors="replace")
+                except urllib.error.HTTPError as err:
+                    status, body = err.code, err.read().decode("utf-8", errors="replace")
+                except (urllib.error.URLError, OSError) as err:
+                    status, body = 0, str(err)
+                out.append((int(payload_id), url, fetched, int(status), body))
+            yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
+
+    return run
+
+
+def fetch_responses(urls: DataFrame, timeout_seconds: float = 30.0) -> DataFrame:
+    """GET each ``endpoint`` of ``urls`` (``payload_id``, ``endpoint``) on the
+    executors and return one response row per URL, shaped like the stored
+    survey payloads.  Failures become rows with their status (0 when no HTTP
+    status was received), so a failed page is quarantined, not lost.
+
+    Fetching happens each time the result is evaluated, so callers store it
+    once and decode the stored responses."""
+    return urls.select("payload_id", "endpoint").mapInPandas(_fetch_batches(timeout_seconds), RESPONSE_SCHEMA)

@@ -127,3 +127,25 @@ def test_survey_feed_matches_json_module(spark, data_root):
         want, want_quarantine = expected_survey_rows([tuple(r) for r in payloads.collect()])
         assert got == want
         assert sorted(r.payload_id for r in decoded.quarantine.collect()) == want_quarantine
+
+
+def test_fetch_then_decode_round_trip(spark, run_dir):
+    import os
+    import uuid
+    from supportlake.sources.survey_feed import fetch_responses
+    folder = os.path.join(run_dir, f"feed-{uuid.uuid4().hex[:6]}")
+    os.makedirs(folder)
+    # Made-up survey pages for the test, served as local files.
+    pages = {1: '[{"survey_id": "S1", "ticket_id": "T1", "customer_rating": 5, "submitted_at": "2025-10-30"}]',
+             2: '[{"survey_id": "S2", "customer_rating": "3"}'}
+    for pid, body in pages.items():
+        with open(os.path.join(folder, f"page{pid}.json"), "w") as fh:
+            fh.write(body)
+    urls = spark.createDataFrame([(1, f"file://{folder}/page1.json"), (2, f"file://{folder}/page2.json"),
+                                  (3, f"file://{folder}/missing.json")], "payload_id long, endpoint string")
+    responses = fetch_responses(urls).collect()
+    assert [r.payload_id for r in sorted(responses, key=lambda r: r.payload_id)] == [1, 2, 3]
+    decoded = decode_survey_payloads(spark.createDataFrame(responses, schemas.SURVEY_PAYLOADS), 6,
+                                     "2025-11-01 03:00:00")
+    assert [(r.survey_id, r.customer_rating) for r in decoded.rows.collect()] == [("S1", 5)]
+    assert sorted(r.payload_id for r in decoded.quarantine.collect()) == [2, 3]

@@ -93,3 +93,14 @@ def test_backlog_sweep_equals_explode(spark, sf001):
     days = jobs.open_ticket_days(spark, sf001).groupBy("calendar_date").count().collect()
     exploded = {r.calendar_date: r["count"] for r in days}
     assert {d: c for d, c in daily.items() if c} == exploded
+
+
+def test_history_extended_by_a_load_equals_full_history(spark, sf001):
+    raw = RawTables(spark, sf001)
+    for build, extend, table in ((history.ticket_version_history, history.extend_ticket_history, raw.tickets),
+                                 (history.agent_roster_history, history.extend_agent_history, raw.agents)):
+        earlier = build(table.where(F.col("batch_id") <= 4))
+        extended = extend(earlier, table.where(F.col("batch_id") == 5))
+        full = build(table)
+        rows = lambda df: sorted(map(tuple, df.select(*full.columns).collect()), key=str)
+        assert rows(extended) == rows(full)
