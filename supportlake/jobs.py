@@ -562,3 +562,25 @@ def ticket_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     from supportlake.plans import models
     return _save_model(spark, source_dir, "volume_forecast",
                        models.ticket_volume_forecast(model(spark, source_dir).fct_support_daily))
+
+
+# ---------------------------------------------------------------- service quality
+
+def reopened_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets reopened after being resolved or closed, from their history."""
+    from supportlake.plans import history, service
+    return service.reopened_tickets(history.ticket_version_history(RawTables(spark, source_dir).tickets))
+
+
+def first_contact_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of resolved tickets never handed to another agent."""
+    from supportlake.plans import history, service
+    m = model(spark, source_dir)
+    return service.first_contact_resolution(m.fact_tickets, history.agent_reassignments(m.raw.tickets))
+
+
+def agent_workload_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How evenly each team's open tickets are spread over its agents per day."""
+    from supportlake.plans import backlog, service
+    m = model(spark, source_dir)
+    return service.agent_workload_balance(backlog.agent_backlog_daily(m.fact_tickets, m.dim_calendar), m.dim_agents)

@@ -530,3 +530,29 @@ STREAM_HOURLY_CHANNEL_VOLUME_SQL = f"""
 SELECT date_trunc('hour', created_at) AS window_start, {code_sql('channel')} AS channel,
        count(DISTINCT ticket_id) AS tickets
 FROM raw_tickets WHERE created_at IS NOT NULL AND ticket_id IS NOT NULL GROUP BY 1, 2"""
+
+REOPENED_TICKETS_SQL = f"""
+WITH h AS ({TICKET_VERSION_HISTORY_SQL}),
+m AS (SELECT ticket_id, valid_from_batch, status,
+             lag(status) OVER (PARTITION BY ticket_id ORDER BY valid_from_batch, valid_from_seq) AS prev
+      FROM h)
+SELECT ticket_id, count(*) AS reopen_count, min(valid_from_batch) AS first_reopen_batch FROM m
+WHERE prev IN ('RESOLVED', 'CLOSED') AND status IN ('OPEN', 'PENDING', 'ON_HOLD') GROUP BY 1"""
+
+FIRST_CONTACT_RESOLUTION_SQL = with_marts(f"""
+WITH moved AS (SELECT DISTINCT ticket_id FROM ({AGENT_REASSIGNMENTS_SQL}))
+SELECT department_id, channel, count(*) AS resolved_tickets,
+       count(*) FILTER (WHERE ticket_id NOT IN (SELECT ticket_id FROM moved)) AS first_contact_tickets,
+       (count(*) FILTER (WHERE ticket_id NOT IN (SELECT ticket_id FROM moved)))::DOUBLE / count(*) AS first_contact_rate
+FROM fact_tickets WHERE ticket_id IS NOT NULL AND resolved_at IS NOT NULL GROUP BY 1, 2""")
+
+AGENT_WORKLOAD_BALANCE_SQL = with_marts("""
+WITH b AS (
+  SELECT c.calendar_date, f.agent_id, count(*) AS open_tickets
+  FROM dim_calendar c JOIN fact_tickets f
+    ON f.created_date <= c.calendar_date AND (f.resolved_date IS NULL OR f.resolved_date > c.calendar_date)
+  WHERE f.ticket_id IS NOT NULL GROUP BY 1, 2)
+SELECT a.team_name, b.calendar_date, count(*) AS agents, CAST(sum(b.open_tickets) AS BIGINT) AS open_tickets,
+       min(b.open_tickets) AS min_open, max(b.open_tickets) AS max_open,
+       stddev_pop(b.open_tickets::DOUBLE) / nullif(avg(b.open_tickets::DOUBLE), 0) AS open_cv
+FROM b LEFT JOIN dim_agents a ON b.agent_id = a.agent_id GROUP BY 1, 2""")

@@ -68,6 +68,9 @@ CASES = {
     "stream_ticket_state": (jobs.stream_ticket_state, sql.STREAM_TICKET_STATE_SQL),
     "stream_daily_created": (jobs.stream_daily_created, sql.STREAM_DAILY_CREATED_SQL),
     "stream_hourly_channel_volume": (jobs.stream_hourly_channel_volume, sql.STREAM_HOURLY_CHANNEL_VOLUME_SQL),
+    "reopened_tickets": (jobs.reopened_tickets, sql.REOPENED_TICKETS_SQL),
+    "first_contact_resolution": (jobs.first_contact_resolution, sql.FIRST_CONTACT_RESOLUTION_SQL),
+    "agent_workload_balance": (jobs.agent_workload_balance, sql.AGENT_WORKLOAD_BALANCE_SQL),
 }
 
 
