@@ -23,14 +23,12 @@ def department_backlog_daily(fact: DataFrame, dim_calendar: DataFrame,
                              dim_departments: DataFrame) -> DataFrame:
     """Open tickets and open breached tickets per calendar date and per
     department of the fact (NULL one group), zeros included."""
-    tickets = fact.where(F.col("ticket_id").isNotNull()).select(
+    tickets = fact.select(
         "department_id", "created_date", "resolved_date",
-        (F.col("sla_breached_flag") == 1).cast("int").alias("_breached"))
-    departments = fact.select("department_id").distinct()
-    counts = open_counts(tickets.unionByName(
-        departments.select("department_id", *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("created_date", "date"), ("resolved_date", "date"), ("_breached", "int"))])),
-        dim_calendar, ["department_id"], {"open_breached": "_breached"})
+        (F.col("sla_breached_flag") == 1).cast("int").alias("_breached"),
+        F.col("ticket_id").isNotNull().alias("_has_id"))
+    counts = open_counts(tickets, dim_calendar, ["department_id"], {"open_breached": "_breached"},
+                         counted="_has_id")
     names = dim_departments.where(F.col("department_id").isNotNull()).select(
         F.col("department_id").alias("_d_id"), "department_name")
     joined = lookup(counts, names, F.col("department_id") == F.col("_d_id"))
