@@ -73,18 +73,27 @@ def _null_safe_semi(df: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return df.join(ids, F.col("ticket_id").eqNullSafe(F.col("_id")), how)
 
 
-def apply_load(store: TableStore, load: dict[str, DataFrame], as_of: str) -> DataFrame:
+def apply_load(store: TableStore, load: dict[str, DataFrame], as_of: str, load_id: int) -> DataFrame:
     """Merge one load (raw rows keyed by raw table name) into the stored
-    state and return the daily support fact at ``as_of``."""
+    state and return the daily support fact at ``as_of``.
+
+    A run that stops midway can be repeated with the same ``load_id``: the
+    tickets the load affects are recorded before any state changes and
+    reused, upserts are idempotent, and the department and calendar states
+    are replaced only after the fact."""
     tickets_new = load["raw_tickets"]
     surveys_new = load["raw_surveys"]
     old_departments = staging.stage_departments(store.read("state", "departments"))
 
-    survey_keys = surveys_new.select(F.col("survey_id").alias("_sid")).distinct()
-    old_survey_tickets = store.read("state", "surveys").join(
-        survey_keys, F.col("survey_id").eqNullSafe(F.col("_sid")), "left_semi")
-    affected = _ids(tickets_new).unionByName(_ids(surveys_new)).unionByName(_ids(old_survey_tickets))
-    affected = store.write(affected.distinct(), "state", "_affected_seed")
+    seed_name = f"_affected_seed_{load_id}"
+    if store.exists("state", seed_name):
+        affected = store.read("state", seed_name)
+    else:
+        survey_keys = surveys_new.select(F.col("survey_id").alias("_sid")).distinct()
+        old_survey_tickets = store.read("state", "surveys").join(
+            survey_keys, F.col("survey_id").eqNullSafe(F.col("_sid")), "left_semi")
+        seed = _ids(tickets_new).unionByName(_ids(surveys_new)).unionByName(_ids(old_survey_tickets))
+        affected = store.write(seed.distinct(), "state", seed_name)
 
     departments = store.write(
         keep_last(store.read("state", "departments").unionByName(

@@ -45,3 +45,15 @@ def test_daily_plan_has_no_python_or_nested_loop(spark, sf001):
     plan = jobs.fct_support_daily(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_incremental_load_applied_twice_equals_full_rebuild(spark, run_dir, sf0001):
+    from supportlake.plans import incremental
+    store = TableStore(spark, f"{run_dir}/incremental-{uuid.uuid4().hex[:6]}")
+    raw = RawTables(spark, sf0001)
+    incremental.build_state(store, raw.only_batches([1, 2, 3, 4]), "2025-10-31 01:30:00")
+    load = {name: raw.table(name).where(F.col("batch_id") == 5) for name in RawTables.NAMES}
+    first = _rows(incremental.apply_load(store, load, "2025-11-01 00:00:00", load_id=5))
+    again = _rows(incremental.apply_load(store, load, "2025-11-01 00:00:00", load_id=5))
+    full = _rows(jobs.model(spark, sf0001, "2025-11-01 00:00:00").fct_support_daily)
+    assert first == again == full
