@@ -8,10 +8,36 @@ a namespace derived from ``source_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import uuid
 
-from supportlake.plans import marts, staging
-from supportlake.sources.tables import RawTables
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from supportlake import schemas
+from supportlake.plans import (
+    backlog,
+    distributions,
+    history,
+    marts,
+    models,
+    quality,
+    refresh,
+    reports,
+    service,
+    staging,
+    timeseries,
+)
+from supportlake.plans.landing import append_load
+from supportlake.session import checkpoint_root
+from supportlake.sources.calendar import calendar_spine as spine
+from supportlake.sources.csv_lines import parse_csv_lines, with_file_ordered_seq
+from supportlake.sources.export import export_csv, read_csv
+from supportlake.sources.lineage import load_counts as counts
+from supportlake.sources.lineage import stamp_lineage
+from supportlake.sources.survey_feed import decode_survey_payloads
+from supportlake.sources.tables import RawTables, TableStore, scan_table
+from supportlake.streaming import jobs as streams
 
 AS_OF = staging.DEFAULT_AS_OF
 
@@ -108,7 +134,6 @@ def fact_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_support_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily support fact, stored as a mart table, in date order."""
-    from pyspark.sql import functions as F
     stored = _store(spark, source_dir).write(model(spark, source_dir).fct_support_daily, "mart",
                                              "fct_support_daily")
     return stored.orderBy(F.col("support_date").asc_nulls_last())
@@ -134,138 +159,114 @@ def dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, source_dir).write(m.dim_calendar, "mart", "dim_calendar")
 
 
-def _store(spark: SparkSession, source_dir: str):
-    from supportlake.sources.tables import TableStore
+def _store(spark: SparkSession, source_dir: str) -> TableStore:
     return TableStore.for_source(spark, source_dir)
 
 
 # ---------------------------------------------------------------- reports
 
 def sla_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     m = model(spark, source_dir)
     return reports.sla_by_department(m.fact_tickets, m.dim_departments)
 
 
 def agent_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     m = model(spark, source_dir)
     return reports.agent_performance(m.fact_tickets, m.dim_agents)
 
 
 def team_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     m = model(spark, source_dir)
     return reports.team_performance(m.fact_tickets, m.dim_agents)
 
 
 def agent_tenure_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     m = model(spark, source_dir)
     return reports.agent_tenure_kpis(m.fact_tickets, m.dim_agents, "2025-11-01")
 
 
 def business_day_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     m = model(spark, source_dir)
     return reports.business_day_patterns(m.fact_tickets, m.dim_calendar)
 
 
 def response_time_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     return reports.response_time_summary(model(spark, source_dir).fact_tickets)
 
 
 def csat_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     return reports.csat_breakdown(model(spark, source_dir).fact_tickets)
 
 
 def channel_issue_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     return reports.channel_issue_distribution(model(spark, source_dir).fact_tickets)
 
 
 def customer_ticket_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     return reports.customer_ticket_summary(model(spark, source_dir).fact_tickets)
 
 
 def survey_response_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     return reports.survey_response_rate(model(spark, source_dir).fact_tickets)
 
 
 def ticket_arrival_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     return reports.ticket_arrival_heatmap(model(spark, source_dir).fact_tickets)
 
 
 def department_monthly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     return reports.department_monthly_rollup(model(spark, source_dir).fact_tickets)
 
 
 def open_ticket_aging(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     return reports.open_ticket_aging(model(spark, source_dir).fact_tickets, AS_OF)
 
 
 def inactive_agent_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     m = model(spark, source_dir)
     return reports.inactive_agent_assignments(m.fact_tickets, m.dim_agents)
 
 
 def top_breaching_agents_per_team(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     m = model(spark, source_dir)
     return reports.top_breaching_agents_per_team(m.fact_tickets, m.dim_agents)
 
 
 def repeat_contact_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import reports
     return reports.repeat_contact_customers(model(spark, source_dir).fact_tickets)
 
 
 # ---------------------------------------------------------------- distributions
 
 def response_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import distributions
     return distributions.response_time_percentiles(model(spark, source_dir).fact_tickets)
 
 
 def approx_resolution_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import distributions
     return distributions.approx_resolution_quantiles(model(spark, source_dir).fact_tickets)
 
 
 def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import distributions
     return distributions.approx_daily_distinct_customers(model(spark, source_dir).fact_tickets)
 
 
 def sampled_ticket_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import distributions
     return distributions.sampled_ticket_audit(model(spark, source_dir).fact_tickets)
 
 
 # ---------------------------------------------------------------- backlog
 
 def open_ticket_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import backlog
     m = model(spark, source_dir)
     return backlog.open_ticket_days(m.fact_tickets, m.dim_calendar)
 
 
 def department_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import backlog
     m = model(spark, source_dir)
     return backlog.department_backlog_daily(m.fact_tickets, m.dim_calendar, m.dim_departments)
 
 
 def agent_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import backlog
     m = model(spark, source_dir)
     return backlog.agent_backlog_daily(m.fact_tickets, m.dim_calendar)
 
@@ -273,22 +274,18 @@ def agent_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- time series
 
 def rolling_breach_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import timeseries
     return timeseries.rolling_breach_rate(model(spark, source_dir).fct_support_daily)
 
 
 def support_weekly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import timeseries
     return timeseries.support_weekly_rollup(model(spark, source_dir).fct_support_daily)
 
 
 def daily_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import timeseries
     return timeseries.daily_volume_anomalies(model(spark, source_dir).fct_support_daily)
 
 
 def calendar_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import timeseries
     m = model(spark, source_dir)
     return timeseries.calendar_coverage_gaps(m.calendar_clean, m.fact_tickets)
 
@@ -296,8 +293,6 @@ def calendar_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def calendar_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 121-day calendar source ending 2025-10-31, with the holidays of
     the clean calendar."""
-    from pyspark.sql import functions as F
-    from supportlake.sources.calendar import calendar_spine as spine
     holidays = model(spark, source_dir).calendar_clean.where(F.col("is_holiday") == F.lit(True)).select(
         "calendar_date", "holiday_name")
     return spine(spark, "2025-10-31", 120, holidays)
@@ -307,7 +302,6 @@ def calendar_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eight staging checks, stored as a table."""
-    from supportlake.plans import quality
     m = model(spark, source_dir)
     report = quality.quality_report(m.tickets_clean, m.agents_clean, m.departments_clean, m.surveys_clean)
     return _store(spark, source_dir).write(report, "quality", "quality_report")
@@ -315,7 +309,6 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def schema_test_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twelve schema tests, stored as a table."""
-    from supportlake.plans import quality
     m = model(spark, source_dir)
     report = quality.schema_test_report(m.tickets_clean, m.agents_clean, m.departments_clean,
                                         m.fact_tickets, m.dim_calendar, m.dim_agents, m.dim_departments)
@@ -323,19 +316,16 @@ def schema_test_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import quality
     m = model(spark, source_dir)
     return quality.orphan_fact_rows(m.fact_tickets, m.dim_agents, m.dim_departments)
 
 
 def orphan_surveys(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import quality
     m = model(spark, source_dir)
     return quality.orphan_surveys(m.surveys_clean, m.tickets_clean)
 
 
 def sentiment_rating_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import quality
     return quality.sentiment_rating_conflicts(model(spark, source_dir).surveys_clean)
 
 
@@ -345,24 +335,20 @@ def _raw_dict(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def duplicate_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import quality
     return quality.duplicate_keys_report(_raw_dict(spark, source_dir))
 
 
 def duplicate_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import quality
     return quality.duplicate_raw_rows(_raw_dict(spark, source_dir))
 
 
 def load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.sources.lineage import load_counts as counts
     return counts(_raw_dict(spark, source_dir))
 
 
 def ticket_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split clean tickets into a valid table and a quarantine table; return
     the quarantine."""
-    from supportlake.plans import quality
     m = model(spark, source_dir)
     store = _store(spark, source_dir)
     validated = store.write(quality.ticket_validation(m.tickets_clean, m.departments_clean, m.agents_clean),
@@ -375,35 +361,29 @@ def ticket_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFr
 
 def ticket_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket periods across loads, stored as a history table."""
-    from supportlake.plans import history
     periods = history.ticket_version_history(RawTables(spark, source_dir).tickets)
     return _store(spark, source_dir).write(periods, "history", "ticket_version_history")
 
 
 def status_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import history
     return history.status_transition_counts(history.ticket_version_history(RawTables(spark, source_dir).tickets))
 
 
 def agent_reassignments(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import history
     return history.agent_reassignments(RawTables(spark, source_dir).tickets)
 
 
 def agent_handoff_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import history
     return history.agent_handoff_components(history.agent_reassignments(RawTables(spark, source_dir).tickets))
 
 
 def agent_roster_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Agent periods across roster loads, stored as a history table."""
-    from supportlake.plans import history
     periods = history.agent_roster_history(RawTables(spark, source_dir).agents)
     return _store(spark, source_dir).write(periods, "history", "agent_roster_history")
 
 
 def late_ticket_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import history
     return history.late_ticket_arrivals(RawTables(spark, source_dir).tickets)
 
 
@@ -413,8 +393,7 @@ LANDING_TS = "2025-11-01 03:00:00"
 NEW_LOAD = 6
 
 
-def _append_load(store, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
-    from supportlake.plans.landing import append_load
+def _append_load(store: TableStore, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
     return append_load(store, table, rows, batch_id)
 
 
@@ -422,11 +401,6 @@ def land_ticket_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse the dropped ticket CSV lines as load 6: accepted rows are
     appended to the raw ticket table, bad lines go to a quarantine table and
     per-file counts to a load log."""
-    from pyspark.sql import functions as F
-    from supportlake import schemas
-    from supportlake.sources.csv_lines import parse_csv_lines, with_file_ordered_seq
-    from supportlake.sources.lineage import stamp_lineage
-    from supportlake.sources.tables import scan_table
     lines = scan_table(spark, source_dir, "ticket_csv_lines")
     parsed = parse_csv_lines(lines, schemas.struct(*schemas.TICKET_DATA))
     sequenced = with_file_ordered_seq(parsed.accepted, lines)
@@ -441,8 +415,6 @@ def land_survey_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decode the fetched survey responses once as load 6 and append the rows
     to the raw survey table; failed or unparseable responses are
     quarantined with their endpoint and status."""
-    from supportlake.sources.survey_feed import decode_survey_payloads
-    from supportlake.sources.tables import scan_table
     payloads = scan_table(spark, source_dir, "survey_payloads")
     decoded = decode_survey_payloads(payloads, NEW_LOAD, LANDING_TS)
     store = _store(spark, source_dir)
@@ -453,7 +425,6 @@ def land_survey_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_ticket_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge load 6 (the landed ticket CSV) into the stored current ticket
     state: each ticket keeps its latest version."""
-    from supportlake.plans import refresh
     store = _store(spark, source_dir)
     new_load = land_ticket_csv(spark, source_dir)
     state = refresh.ticket_state(store, RawTables(spark, source_dir).tickets, through_batch=5)
@@ -464,8 +435,6 @@ def upsert_ticket_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_daily_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the daily support fact as headered CSV and return the files read
     back with the fact's declared types."""
-    from supportlake import schemas
-    from supportlake.sources.export import export_csv, read_csv
     path = _store(spark, source_dir).path("export", "fct_support_daily_csv")
     export_csv(model(spark, source_dir).fct_support_daily, path)
     return read_csv(spark, path, schemas.FCT_SUPPORT_DAILY)
@@ -475,14 +444,12 @@ def export_daily_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reload_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and replace the five staging tables; publish ``stg_*`` views."""
-    from supportlake.plans import refresh
     return refresh.reload_staging(RawTables(spark, source_dir), _store(spark, source_dir), AS_OF)
 
 
 def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily entry point: staging, dimensions, both facts, both quality
     reports and load counts, all stored; returns the daily support fact."""
-    from supportlake.plans import refresh
     return refresh.refresh_marts(RawTables(spark, source_dir), _store(spark, source_dir), AS_OF).fct_support_daily
 
 
@@ -490,41 +457,30 @@ def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stream_store(spark: SparkSession, source_dir: str, name: str):
     """A fresh store and checkpoint for one run of a streaming job."""
-    import uuid
-    from supportlake.session import checkpoint_root
-    from supportlake.sources.tables import TableStore
     run = uuid.uuid4().hex[:8]
     store = TableStore.for_source(spark, source_dir, suffix=f"{name}_{run}")
     return store, f"{checkpoint_root(spark)}/{name}_{run}"
 
 
 def stream_ticket_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake import schemas
-    from supportlake.streaming import jobs as streams
     store, checkpoint = _stream_store(spark, source_dir, "ticket_state")
     stream = streams.table_stream(spark, source_dir, schemas.RAW["raw_tickets"], "raw_tickets.parquet")
     return streams.ticket_state_stream(stream, store, checkpoint)
 
 
 def stream_daily_created(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake import schemas
-    from supportlake.streaming import jobs as streams
     store, checkpoint = _stream_store(spark, source_dir, "daily_created")
     stream = streams.table_stream(spark, source_dir, schemas.RAW["raw_tickets"], "raw_tickets.parquet")
     return streams.daily_created_stream(stream, store, checkpoint)
 
 
 def stream_hourly_channel_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake import schemas
-    from supportlake.streaming import jobs as streams
     store, checkpoint = _stream_store(spark, source_dir, "hourly_channel")
     stream = streams.table_stream(spark, source_dir, schemas.RAW["raw_tickets"], "raw_tickets.parquet")
     return streams.hourly_channel_stream(stream, store, checkpoint)
 
 
 def stream_survey_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake import schemas
-    from supportlake.streaming import jobs as streams
     store, checkpoint = _stream_store(spark, source_dir, "survey_landing")
     stream = streams.table_stream(spark, source_dir, schemas.SURVEY_PAYLOADS, "survey_payloads.parquet")
     return streams.survey_landing_stream(stream, store, checkpoint, NEW_LOAD, LANDING_TS)
@@ -533,7 +489,6 @@ def stream_survey_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def _save_model(spark: SparkSession, source_dir: str, name: str, run) -> DataFrame:
-    import datetime as dt
     store = _store(spark, source_dir)
     trained_on = dt.date.today().isoformat()
     run.model.write().overwrite().save(store.path("models", f"{name}/{trained_on}"))
@@ -542,24 +497,20 @@ def _save_model(spark: SparkSession, source_dir: str, name: str, run) -> DataFra
 
 
 def breach_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import models
     m = model(spark, source_dir)
     return _save_model(spark, source_dir, "breach_risk", models.breach_risk_scores(m.fact_tickets, m.dim_agents))
 
 
 def csat_rating_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import models
     return _save_model(spark, source_dir, "csat_rating", models.csat_rating_model(model(spark, source_dir).fact_tickets))
 
 
 def resolution_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import models
     return _save_model(spark, source_dir, "resolution_time",
                        models.resolution_time_model(model(spark, source_dir).fact_tickets))
 
 
 def ticket_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    from supportlake.plans import models
     return _save_model(spark, source_dir, "volume_forecast",
                        models.ticket_volume_forecast(model(spark, source_dir).fct_support_daily))
 
@@ -568,19 +519,16 @@ def ticket_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reopened_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets reopened after being resolved or closed, from their history."""
-    from supportlake.plans import history, service
     return service.reopened_tickets(history.ticket_version_history(RawTables(spark, source_dir).tickets))
 
 
 def first_contact_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of resolved tickets never handed to another agent."""
-    from supportlake.plans import history, service
     m = model(spark, source_dir)
     return service.first_contact_resolution(m.fact_tickets, history.agent_reassignments(m.raw.tickets))
 
 
 def agent_workload_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """How evenly each team's open tickets are spread over its agents per day."""
-    from supportlake.plans import backlog, service
     m = model(spark, source_dir)
     return service.agent_workload_balance(backlog.agent_backlog_daily(m.fact_tickets, m.dim_calendar), m.dim_agents)
