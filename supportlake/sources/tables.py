@@ -19,6 +19,18 @@ from supportlake import schemas
 from supportlake.session import namespace_for, warehouse_root
 
 
+def nullable(data_type: T.DataType) -> T.DataType:
+    """The same type with every field, element and value nullable, as Parquet
+    files are read back."""
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(f.name, nullable(f.dataType), True) for f in data_type.fields])
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(nullable(data_type.elementType), True)
+    if isinstance(data_type, T.MapType):
+        return T.MapType(nullable(data_type.keyType), nullable(data_type.valueType), True)
+    return data_type
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in order, cast to the declared types.
     Columns the frame lacks are added as typed NULLs."""
@@ -131,7 +143,10 @@ class TableStore:
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(layer, name))
-        return self.read(layer, name).select(*df.columns) if read_back else None
+        if not read_back:
+            return None
+        stored = self.spark.read.schema(nullable(df.schema)).parquet(self.path(layer, name))
+        return stored.select(*df.columns)
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.path(layer, name))
