@@ -149,3 +149,28 @@ def test_fetch_then_decode_round_trip(spark, run_dir):
                                      "2025-11-01 03:00:00")
     assert [(r.survey_id, r.customer_rating) for r in decoded.rows.collect()] == [("S1", 5)]
     assert sorted(r.payload_id for r in decoded.quarantine.collect()) == [2, 3]
+
+
+def test_upsert_of_landed_csv_equals_latest_over_both(spark, sf001):
+    from supportlake import jobs
+    from supportlake.operators.dedup import keep_last
+    from supportlake.sources.tables import RawTables
+    merged = jobs.upsert_ticket_batch(spark, sf001)
+    first = sorted(map(tuple, merged.collect()), key=str)
+    landed = jobs.land_ticket_csv(spark, sf001)
+    both = RawTables(spark, sf001).tickets.unionByName(landed)
+    want = keep_last(both, ["ticket_id"]).select(*merged.columns)
+    assert first == sorted(map(tuple, want.collect()), key=str)
+    again = jobs.upsert_ticket_batch(spark, sf001)
+    assert sorted(map(tuple, again.collect()), key=str) == first
+
+
+def test_streamed_survey_landing_equals_batch_landing(spark, sf001):
+    from supportlake import jobs
+    cols = ["survey_id", "ticket_id", "customer_rating", "feedback_sentiment", "submitted_at", "ingestion_ts",
+            "source_file", "batch_id"]
+    streamed = jobs.stream_survey_landing(spark, sf001)
+    batch = jobs.land_survey_feed(spark, sf001)
+    assert sorted(map(tuple, streamed.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, batch.select(*cols).collect()), key=str)
+    assert streamed.select("row_seq").distinct().count() == streamed.count()
