@@ -119,7 +119,9 @@ def test_survey_feed_matches_json_module(spark, data_root):
          ' "submitted_at": "2025-02-30 10:00:00"}]'),
         (5, "e", dt.datetime(2025, 11, 1, 2), 200, "[]"),
     ], schemas.SURVEY_PAYLOADS)
-    for payloads in (made_up, scan_table(spark, f"{data_root}/sf0.01", "survey_payloads")):
+    for payloads in (made_up, scan_table(spark, f"{data_root}/sf0.01", "survey_payloads"),
+                     scan_table(spark, f"{data_root}/odd", "survey_payloads"),
+                     scan_table(spark, f"{data_root}/sf0.1", "survey_payloads")):
         decoded = decode_survey_payloads(payloads, 6, "2025-11-01 03:00:00")
         got = sorted((tuple(r) for r in decoded.rows.select(
             "survey_id", "ticket_id", "customer_rating", "feedback_sentiment", "submitted_at", "row_seq").collect()),
