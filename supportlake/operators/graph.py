@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int = 200) -> DataFrame:
     """``node`` and ``component`` (the least node id of its component) for
     every node with at least one edge.
 
@@ -44,5 +44,5 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             F.col("component") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

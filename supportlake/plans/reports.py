@@ -97,13 +97,14 @@ def response_time_summary(fact: DataFrame) -> DataFrame:
 
 def csat_breakdown(fact: DataFrame) -> DataFrame:
     """Rated tickets per sentiment, their share of all rated tickets and the
-    mean rating."""
+    mean rating.  The total is a scalar aggregate, so no rows gather in one
+    partition."""
     rated = fact.where(F.col("customer_rating").isNotNull())
     per = rated.groupBy("feedback_sentiment").agg(
         F.count(F.lit(1)).alias("rated_tickets"),
         F.avg("customer_rating").alias("avg_rating"),
     )
-    total = F.sum("rated_tickets").over(Window.partitionBy())
+    total = rated.select(F.count(F.lit(1))).scalar()
     return per.select("feedback_sentiment", "rated_tickets",
                       _share(F.col("rated_tickets"), total).alias("share"), "avg_rating")
 
@@ -116,7 +117,7 @@ def channel_issue_distribution(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tickets"), F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "by_channel_issue").when(F.col("_gid") == 1, "by_channel")
              .when(F.col("_gid") == 2, "by_issue").otherwise("total"))
-    total = F.max(F.when(F.col("_gid") == 3, F.col("tickets"))).over(Window.partitionBy())
+    total = fact.select(F.count(F.lit(1))).scalar()
     return cube.select(level.alias("grouping_level"), "channel", "issue_type", "tickets",
                        _share(F.col("tickets"), total).alias("share"))
 
