@@ -69,3 +69,14 @@ def test_daily_created_survives_restart(spark, run_dir, sf001):
     want = {r.d: r.n for r in raw.where(F.col("ticket_id").isNotNull() & F.col("created_at").isNotNull()).groupBy(
         F.to_date("created_at").alias("d")).agg(F.count_distinct("ticket_id").alias("n")).collect()}
     assert got == want
+
+
+def test_hourly_volume_with_generous_lateness_equals_exact(spark, run_dir, sf001):
+    raw = RawTables(spark, sf001).tickets
+    base, staged, landing = _feed(spark, run_dir, raw)
+    _arrive(spark, staged, landing, range(6))
+    exact = streams.hourly_channel_stream(_stream(spark, landing), TableStore(spark, f"{base}/a"), f"{base}/ca")
+    bounded = streams.hourly_channel_stream(_stream(spark, landing), TableStore(spark, f"{base}/b"), f"{base}/cb",
+                                            allowed_lateness="3650 days")
+    rows = lambda df: sorted(map(tuple, df.select("window_start", "channel", "tickets").collect()), key=str)
+    assert rows(bounded) == rows(exact)
