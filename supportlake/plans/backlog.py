@@ -3,10 +3,10 @@ date, and the open backlog per department and per agent."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supportlake.operators.intervals import explode_open_days, open_counts
+from supportlake.operators.intervals import ever_open, explode_open_days, open_counts
 from supportlake.operators.joins import lookup
 
 
@@ -36,15 +36,56 @@ def department_backlog_daily(fact: DataFrame, dim_calendar: DataFrame,
                          F.col("open_rows").alias("open_backlog"), "open_breached")
 
 
+def _oldest_open_runs(tickets: DataFrame, key: str) -> DataFrame:
+    """For each ticket that is at some point its key's oldest open ticket,
+    the run of dates ``[_from, _to]`` on which it is.
+
+    A ticket is the oldest open one on date ``d`` when it is open on ``d`` and
+    every older ticket of the key is resolved by ``d``, so it holds that role
+    from the later of its creation date and the latest resolution date of all
+    older tickets (an unresolved older ticket never lets it) until the day
+    before its own resolution.  These runs are disjoint per key, so
+    expanding them yields at most one row per key and date.
+
+    The latest resolution date of older tickets is a prefix maximum in
+    creation order.  It is computed per key and creation month, plus the
+    maxima of the key's earlier months, so a key holding many tickets is
+    spread over many window partitions.
+    """
+    far = F.lit("9999-12-31").cast("date")
+    open_rows = tickets.where(ever_open()).withColumns({
+        "_end": F.coalesce(F.col("resolved_date"), far),
+        "_month": F.trunc("created_date", "month"),
+    })
+    order = ["created_at", "ticket_id"]
+    in_month = Window.partitionBy(key, "_month").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    with_prefix = open_rows.withColumn("_before_in_month", F.max("_end").over(in_month))
+    month_max = open_rows.groupBy(key, "_month").agg(F.max("_end").alias("_month_end"))
+    earlier = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    month_prefix = month_max.select(F.col(key).alias("_k"), F.col("_month").alias("_m"),
+                                    F.max("_month_end").over(earlier).alias("_before_months"))
+    joined = with_prefix.join(month_prefix, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_month") == F.col("_m")))
+    before = F.greatest(F.col("_before_in_month"), F.col("_before_months"))
+    start = F.greatest(F.col("created_date"), F.coalesce(before, F.col("created_date")))
+    runs = joined.withColumns({"_from": start, "_to": F.date_sub(F.col("_end"), 1)})
+    return runs.where(F.col("_from") <= F.col("_to")).select(key, "created_at", "_from", "_to")
+
+
 def agent_backlog_daily(fact: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Per calendar date and agent (NULL one group) holding any open ticket:
     how many are open and the oldest creation time among them.
 
-    The least creation time of an open set cannot be swept, so open days are
-    expanded and aggregated; the aggregation combines map-side, so a hot
-    agent contributes one partial row per task and date."""
+    Open counts come from a sweep; the oldest creation time comes from the
+    disjoint runs during which each ticket is its agent's oldest open one,
+    expanded over the calendar (at most one row per agent and date)."""
     tickets = fact.where(F.col("ticket_id").isNotNull()).select(
-        "agent_id", "created_at", "created_date", "resolved_date")
-    days = explode_open_days(tickets, dim_calendar)
-    return days.groupBy("calendar_date", "agent_id").agg(
-        F.count(F.lit(1)).alias("open_tickets"), F.min("created_at").alias("oldest_created_at"))
+        "ticket_id", "agent_id", "created_at", "created_date", "resolved_date")
+    counts = open_counts(tickets, dim_calendar, ["agent_id"]).where(F.col("open_rows") > 0)
+    runs = _oldest_open_runs(tickets, "agent_id")
+    oldest = explode_open_days(runs.withColumnsRenamed({"_from": "_run_from", "_to": "_run_to"}).withColumns({
+        "created_date": F.col("_run_from"), "resolved_date": F.date_add(F.col("_run_to"), 1)}), dim_calendar)
+    oldest = oldest.select(F.col("agent_id").alias("_agent"), F.col("calendar_date").alias("_date"),
+                           F.col("created_at").alias("oldest_created_at"))
+    joined = counts.join(oldest, F.col("agent_id").eqNullSafe(F.col("_agent"))
+                         & (F.col("calendar_date") == F.col("_date")), "left")
+    return joined.select("calendar_date", "agent_id", F.col("open_rows").alias("open_tickets"), "oldest_created_at")

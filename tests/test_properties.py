@@ -72,3 +72,31 @@ def test_backlog_sweep_matches_brute_force(spark, tickets, calendar_days):
         want[cd] = (sum(1 for r in ids if r[3] == cd), sum(1 for r in ids if r[4] == cd),
                     sum(1 for r in ids if r[3] is not None and r[3] <= cd and (r[4] is None or r[4] > cd)))
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["A1", "A1", "A1", "A2", None]), st.integers(0, 70),
+                          st.one_of(st.none(), st.integers(0, 25))), min_size=1, max_size=50),
+       st.lists(st.integers(0, 80), min_size=1, max_size=12, unique=True))
+def test_agent_backlog_matches_brute_force(spark, tickets, calendar_days):
+    from supportlake.plans import backlog
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    for i, (agent, created_hours, resolve_days) in enumerate(tickets):
+        created = base + dt.timedelta(hours=created_hours * 7)
+        resolved = None if resolve_days is None else created + dt.timedelta(days=resolve_days - 5)
+        rows.append((f"T{i:03d}", agent, created, resolved, created.date(), None if resolved is None else resolved.date()))
+    fact = spark.createDataFrame(rows, "ticket_id string, agent_id string, created_at timestamp_ntz, "
+                                       "resolved_at timestamp_ntz, created_date date, resolved_date date")
+    calendar = spark.createDataFrame([((base + dt.timedelta(days=d)).date(),) for d in calendar_days],
+                                     "calendar_date date")
+    got = {(r.calendar_date, r.agent_id): (r.open_tickets, r.oldest_created_at)
+           for r in backlog.agent_backlog_daily(fact, calendar).collect()}
+    want = {}
+    for d in calendar_days:
+        day_ = (base + dt.timedelta(days=d)).date()
+        for agent in {r[1] for r in rows}:
+            open_ = [r for r in rows if r[1] == agent and r[4] <= day_ and (r[5] is None or r[5] > day_)]
+            if open_:
+                want[(day_, agent)] = (len(open_), min(r[2] for r in open_))
+    assert got == want
