@@ -176,3 +176,13 @@ def test_streamed_survey_landing_equals_batch_landing(spark, sf001):
     assert sorted(map(tuple, streamed.select(*cols).collect()), key=str) == \
         sorted(map(tuple, batch.select(*cols).collect()), key=str)
     assert streamed.select("row_seq").distinct().count() == streamed.count()
+
+
+def test_csv_columns_follow_the_header(spark):
+    # Made-up CSV lines for the test: the header lists columns out of order.
+    header = "customer_id,ticket_id,department_id,agent_id,created_at,first_response_at,resolved_at," \
+             "priority,status,channel,issue_type"
+    lines = spark.createDataFrame([("f.csv", 1, header), ("f.csv", 2, "C9,T9,D1,A1,2025-10-01,,,low,open,web,bug")],
+                                  "file_name string, line_no long, line string")
+    row = parse_csv_lines(lines, schemas.struct(*schemas.TICKET_DATA)).accepted.collect()[0]
+    assert (row.ticket_id, row.customer_id, row.created_at) == ("T9", "C9", dt.datetime(2025, 10, 1))
