@@ -62,10 +62,12 @@ class RawTables:
     NAMES = ("raw_tickets", "raw_agents", "raw_departments", "raw_calendar", "raw_surveys")
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 extra_loads: dict[str, Sequence[DataFrame]] | None = None):
+                 extra_loads: dict[str, Sequence[DataFrame]] | None = None,
+                 batches: Sequence[int] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.extra_loads = extra_loads or {}
+        self.batches = list(batches) if batches is not None else None
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -73,6 +75,8 @@ class RawTables:
             df = scan_table(self.spark, self.source_dir, name)
             for extra in self.extra_loads.get(name, ()):
                 df = df.unionByName(conform(extra, schemas.RAW[name]))
+            if self.batches is not None:
+                df = df.where(F.col("batch_id").isin(self.batches))
             self._tables[name] = df
         return self._tables[name]
 
@@ -97,19 +101,14 @@ class RawTables:
         return self.table("raw_surveys")
 
     def with_load(self, name: str, df: DataFrame) -> "RawTables":
+        """The same tables with ``df`` appended to raw table ``name``."""
         loads = {k: list(v) for k, v in self.extra_loads.items()}
         loads.setdefault(name, []).append(df)
-        return RawTables(self.spark, self.source_dir, loads)
+        return RawTables(self.spark, self.source_dir, loads, self.batches)
 
     def only_batches(self, batches: Sequence[int]) -> "RawTables":
-        """A view of the same tables restricted to some loads."""
-        parent = self
-
-        class _Subset(RawTables):
-            def table(self, name: str) -> DataFrame:
-                return parent.table(name).where(F.col("batch_id").isin(list(batches)))
-
-        return _Subset(self.spark, self.source_dir, self.extra_loads)
+        """The same tables restricted to some loads (pushed to the scan)."""
+        return RawTables(self.spark, self.source_dir, self.extra_loads, batches)
 
 
 class TableStore:
