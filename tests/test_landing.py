@@ -186,3 +186,23 @@ def test_csv_columns_follow_the_header(spark):
                                   "file_name string, line_no long, line string")
     row = parse_csv_lines(lines, schemas.struct(*schemas.TICKET_DATA)).accepted.collect()[0]
     assert (row.ticket_id, row.customer_id, row.created_at) == ("T9", "C9", dt.datetime(2025, 10, 1))
+
+
+def test_ingest_csv_reads_declared_types_by_header(spark, run_dir):
+    import os
+    import uuid
+    from supportlake.sources.csv_files import ingest_csv, number_rows
+    folder = os.path.join(run_dir, f"csv-{uuid.uuid4().hex[:6]}")
+    os.makedirs(folder)
+    # Made-up department file for the test: columns out of order, NULL tokens, padding, quotes.
+    with open(os.path.join(folder, "departments.csv"), "w") as fh:
+        fh.write('sla_hours,department_id,department_name\n'
+                 '24.0,D001,"Support, Tier 1"\n'
+                 'NA,D002, Billing \n'
+                 'n/a,,\n'
+                 'abc,D004,None\n')
+    rows = number_rows(ingest_csv(spark, folder, schemas.struct(*schemas.DEPARTMENT_DATA))).orderBy(
+        "row_seq").collect()
+    assert [(r.department_id, r.department_name, r.sla_hours, r.row_seq) for r in rows] == [
+        ("D001", "Support, Tier 1", 24, 1), ("D002", " Billing ", None, 2), (None, None, None, 3),
+        ("D004", None, None, 4)]
