@@ -206,3 +206,38 @@ def test_ingest_csv_reads_declared_types_by_header(spark, run_dir):
     assert [(r.department_id, r.department_name, r.sla_hours, r.row_seq) for r in rows] == [
         ("D001", "Support, Tier 1", 24, 1), ("D002", " Billing ", None, 2), (None, None, None, 3),
         ("D004", None, None, 4)]
+
+
+def test_workbook_reader_decodes_cells(spark, run_dir):
+    import os
+    import uuid
+    import zipfile
+    from supportlake.sources.workbooks import read_workbooks
+    folder = os.path.join(run_dir, f"xlsx-{uuid.uuid4().hex[:6]}")
+    os.makedirs(folder)
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
+    # Made-up roster for the test: shared and inline strings, a boolean, a serial date, a skipped cell.
+    sheet = (f'<worksheet xmlns="{main}"><sheetData>'
+             '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c>'
+             '<c r="C1" t="inlineStr"><is><t>active_flag</t></is></c><c r="D1" t="inlineStr"><is><t>hire_date</t></is>'
+             '</c></row><row r="2"><c r="A2" t="inlineStr"><is><t>AG-01</t></is></c>'
+             '<c r="B2" t="inlineStr"><is><t> Tier 1 </t></is></c><c r="C2" t="b"><v>1</v></c><c r="D2"><v>45658</v></c>'
+             '</row><row r="3"><c r="A3" t="inlineStr"><is><t>AG-02</t></is></c><c r="C3" t="b"><v>0</v></c></row>'
+             '</sheetData></worksheet>')
+    parts = {
+        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="s" sheetId="1" r:id="rId1"/>'
+                           '</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{pkg}"><Relationship Id="rId1" Type="{rel}/worksheet" '
+                                      'Target="worksheets/sheet1.xml"/></Relationships>',
+        "xl/sharedStrings.xml": f'<sst xmlns="{main}"><si><t>agent_id</t></si><si><t>team_name</t></si></sst>',
+        "xl/worksheets/sheet1.xml": sheet,
+    }
+    with zipfile.ZipFile(os.path.join(folder, "roster.xlsx"), "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    rows = read_workbooks(spark, folder, schemas.struct(*schemas.AGENT_DATA)).orderBy("row_seq").collect()
+    assert [(r.agent_id, r.team_name, r.active_flag, r.hire_date, r.source_file, r.row_seq) for r in rows] == [
+        ("AG-01", " Tier 1 ", True, dt.date(2025, 1, 1), "roster.xlsx", 1),
+        ("AG-02", None, False, None, "roster.xlsx", 2)]
