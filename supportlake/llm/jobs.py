@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlake.llm import bpe, packing, shards
+from supportlake.llm import bpe, packing, shards, simhash
 from supportlake.session import checkpoint_root
 
 
@@ -55,3 +55,9 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return dealt.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
                         F.crc32(F.coalesce(data, F.lit(b""))).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group all documents whose SimHash fingerprints over 3-word shingles link at 3 or fewer differing bits."""
+    docs = stored(table(spark, source_dir, "documents").select("doc_id", simhash.fingerprint(F.col("text"), words=3).alias("fingerprint")))
+    return simhash.groups(docs, "doc_id", distance=3).select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
