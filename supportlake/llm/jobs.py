@@ -8,10 +8,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlake.llm import bpe, packing, shards, simhash
+from supportlake.llm import bpe, packing, quality, shards, simhash, sketches
+from supportlake.llm.url_templates import Rule, judge
 from supportlake.session import checkpoint_root
 
 
@@ -61,3 +62,51 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints over 3-word shingles link at 3 or fewer differing bits."""
     docs = stored(table(spark, source_dir, "documents").select("doc_id", simhash.fingerprint(F.col("text"), words=3).alias("fingerprint")))
     return simhash.groups(docs, "doc_id", distance=3).select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept from learning: a fifth of them, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.encode(F.col(doc_id).cast("string"), "UTF-8")) % 5 == 0, F.lit(False))
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, source_dir: str) -> quality.Model:
+    """Learn quality from the labelled documents that aren't held out."""
+    labels = table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    return quality.fit(docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document's quality from 0 to 1; 0.3 or more counts as good."""
+    docs = table(spark, source_dir, "documents")
+    model = quality_model(spark, docs, source_dir)
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= model.accept).cast("int"))
+
+
+def fingerprinted_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited copy whose last quarter is the start of the next document.
+
+    ``near_edited`` and ``near_next`` say how much the document's fingerprint shares with its edited copy's and the next
+    document's.
+    """
+    docs = table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    marked = docs.withColumn("sketch", sketches.sketch(F.col("text"))).withColumn("text_hash", F.xxhash64("text"))
+    rows = sketches.with_next(marked, "doc_id", ["text_hash"], ["text", "sketch"])
+    n = F.length("text")
+    cut = F.floor(n / 4).cast("int")
+    edited = (rows.withColumn("edited", F.concat(F.col("text").substr(F.lit(1), n - cut), F.col("next_text").substr(F.lit(1), cut)))
+              .withColumn("edited_sketch", sketches.sketch(F.col("edited"))))
+    return edited.select("doc_id", n.cast("long").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+                         sketches.as_text(F.col("sketch")).alias("fingerprint"), sketches.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+                         sketches.containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+                         sketches.containment(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+
+
+#: Which hosts and sections may be crawled.
+CRAWL_RULES = [Rule("org/", True), Rule("example.org/es/", False), Rule("example.org/en/1", False), Rule("com/fr/", True), Rule("com/de/", False)]
+
+
+def judged_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page by the crawl rules, and by its host's path templates where no rule fits."""
+    pages = table(spark, source_dir, "pages").select("page_id", "url")
+    return judge(pages, "url", CRAWL_RULES, stored).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
