@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlake.llm import bpe, packing, quality, shards, simhash, sketches
+from supportlake.llm import bpe, neighbours, packing, quality, shards, simhash, sketches
 from supportlake.llm.url_templates import Rule, judge
 from supportlake.session import checkpoint_root
 
@@ -110,3 +110,8 @@ def judged_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow or block every page by the crawl rules, and by its host's path templates where no rule fits."""
     pages = table(spark, source_dir, "pages").select("page_id", "url")
     return judge(pages, "url", CRAWL_RULES, stored).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings, by inner product, of each one whose id is divisible by 20."""
+    return neighbours.search(table(spark, source_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, 20, stored)
