@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlake.llm import bpe, neighbours, packing, quality, shards, simhash, sketches
+from supportlake.llm import bpe, line_dedup, neighbours, packing, quality, shards, simhash, sketches
 from supportlake.llm.url_templates import Rule, judge
 from supportlake.session import checkpoint_root
 
@@ -115,3 +115,9 @@ def judged_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest other embeddings, by inner product, of each one whose id is divisible by 20."""
     return neighbours.search(table(spark, source_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, 20, stored)
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without the lines that repeat or nearly repeat an earlier line."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedup(docs, "doc_id", "text", stored)
