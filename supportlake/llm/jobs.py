@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlake.llm import bpe, line_dedup, neighbours, packing, quality, shards, simhash, sketches
+from supportlake.llm import bpe, line_dedup, neighbours, packing, quality, shards, simhash, sketches, surrogates
 from supportlake.llm.url_templates import Rule, judge
 from supportlake.session import checkpoint_root
 
@@ -42,7 +42,10 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack every document's tokens into sequences of 4,096, padded to that length; one row for each piece."""
-    docs = table(spark, source_dir, "documents")
+    return packed(table(spark, source_dir, "documents"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
     cut = packing.pieces(F.col("text"), tokenizer_file("word_bpe_49k.json"), end_id=2, capacity=4096)
     parts = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(cut).alias("p")).select(
         "doc_id", "text_hash", "p.start", "p.length", F.crc32("p.ids").alias("ids_crc32"), "p.doc_tokens"))
@@ -121,3 +124,16 @@ def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> Da
     """All documents without the lines that repeat or nearly repeat an earlier line."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
     return line_dedup.dedup(docs, "doc_id", "text", stored)
+
+
+def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with surrogates for personal data and secrets.
+
+    The secret key is the environment variable ``SURROGATE_KEY``; without it, surrogates follow from a public key and only suit trials.
+    """
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    return docs.withColumn("new", surrogates.pseudonymise(F.col("text"), surrogate_key())).select("doc_id", "new.text", "new.entities")
+
+
+def surrogate_key() -> str:
+    return os.environ.get("SURROGATE_KEY", "trial")
