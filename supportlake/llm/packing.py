@@ -26,15 +26,15 @@ REMEMBERED_WORDS = 1 << 20
 #: Pieces of one length that one task numbers.
 ROWS_PER_BUCKET = 100_000
 
-#: The vocabulary's split pattern doesn't count the four separators U+001C to U+001F as white space; ``str.split`` does.
-SEPARATORS = re.compile("[\x1c-\x1f]")
-WORDS = re.compile(r"[\S\x1c-\x1f]+")
+#: A run of Latin letters that ends before white space or an ASCII character of another kind, or else all up to the next white
+#: space.  No token crosses the border of such a piece.  The split pattern doesn't count U+001C to U+001F as white space.
+WORDS = re.compile(r"[a-zß-öø-ÿ]+(?=[\s!-@\[-`{-~]|\Z)|[\S\x1c-\x1f]+")
 
 
 class WordIds(dict):
-    """Token ids of words between white space, as little-endian unsigned 32-bit integers.
+    """Token ids of words, as little-endian unsigned 32-bit integers.
 
-    For vocabularies that drop white space: there, a text's ids are those of its words one after the other.
+    For vocabularies that drop white space and capitals: there, a text's ids are those of its words one after the other.
     """
 
     def __init__(self, path: str):
@@ -42,7 +42,8 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [WORDS.findall(t) if SEPARATORS.search(t) else t.split() for t in texts]
+        # special tokens are lower case only, and the vocabulary turns every capital sigma into the same letter
+        words = [WORDS.findall(t if "Σ" in t or "<|" in t else t.lower()) for t in texts]
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         new = list({w for ws in words for w in ws if w not in self})
