@@ -44,11 +44,11 @@ def as_text(hashes: Column) -> Column:
 def with_next(df: DataFrame, order: str, tie: list[str], columns: list[str], rows_per_range: int = 50_000) -> DataFrame:
     """Add ``next_<column>`` for each of ``columns``: its value in the next row by ``order`` (long) and ``tie``; after the last, the first.
 
-    Rows go to ranges of ``order`` that hold about ``rows_per_range`` rows each, so no task orders them all.  Each range also gets the
+    Rows go to ranges of ``order`` that hold at most about ``rows_per_range`` rows each, so no task orders them all.  Each range also gets the
     first row of the next one.  Null counts as the least value.
     """
     key = F.coalesce(F.col(order).cast("long"), F.lit(-(1 << 63)))
-    ranges = df.count() // rows_per_range + 1
+    ranges = df.count() // rows_per_range + int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     steps = F.percentile_approx(key, F.array(*(F.lit(i / ranges) for i in range(ranges))), F.lit(max(10_000, 100 * ranges)))
     least, found = df.agg(F.min(key), steps).first() or (None, None)
     starts = sorted({least, *(found or [])} - {None}) or [0]
