@@ -42,7 +42,7 @@ def deal(df: DataFrame, key: str, shards: int, seed: int = 0) -> DataFrame:
     spark = df.sparkSession
     columns = [F.col(f"`{c}`") for c, kind in df.dtypes if not kind.startswith(("map", "variant"))]
     mark = F.xxhash64(F.lit(seed), *columns)
-    partitions = df.count() // ROWS_PER_PARTITION + 1
+    partitions = df.count() // ROWS_PER_PARTITION + int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.withColumn("__mark", mark).withColumn("__part", F.pmod("__mark", F.lit(partitions)))
     counts = {r["__part"]: r["count"] for r in rows.groupBy("__part").count().collect()}
     matrix = communication_matrix([counts.get(p, 0) for p in range(partitions)], shards, seed)
