@@ -74,8 +74,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def quality_model(spark: SparkSession, docs: DataFrame, source_dir: str) -> quality.Model:
     """Learn quality from the labelled documents that aren't held out."""
-    labels = table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return quality.fit(docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id"))
+    labels = table(spark, source_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    return quality.fit(docs, labels, "doc_id")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

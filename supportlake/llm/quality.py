@@ -65,23 +65,22 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(linear - self.threshold + math.log(self.accept / (1 - self.accept)), -500, 500)))
 
 
-def fit(labelled: DataFrame, accept: float = 0.3, sample: int = 20_000, pairs: int = 60_000, ridge: float = 1e-4, seed: int = 0) -> Model:
-    """Learn from ``text`` and ``label`` (1 good, 0 bad; other rows don't count).
+def fit(docs: DataFrame, labels: DataFrame, key: str, accept: float = 0.3, sample: int = 4_000, pairs: int = 20_000, ridge: float = 1e-4, seed: int = 0) -> Model:
+    """Learn from the ``text`` of ``docs`` and the ``label`` (1 good, 0 bad; other rows don't count) of ``labels`` with the same ``key``.
 
-    At most ``sample`` documents of each label are used: those with the least hash of their text, whatever the input's size.
+    At most ``sample`` labelled documents of each kind are used, those with the least hash of their key: the driver holds their features.
     ``accept`` is the score at which a document counts as good; the linear score that gets it is the quantile that best
     parts the labelled documents.  With only one label present, or none, every document gets a score above it.
     """
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<float>")
     def describe(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: features(t).tolist(), na_action=None)
-
-    chosen = None
-    for label in (0, 1):
-        part = labelled.where(F.col("label") == label).select("text", "label", F.xxhash64("text").alias("mark")).orderBy("mark").limit(sample)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    rows = chosen.select("label", "mark", describe("text").alias("x")).toPandas().sort_values(["label", "mark"])
-    x, y = np.array(rows["x"].tolist()).reshape(-1, FEATURES), rows["label"].to_numpy()
+        return texts.map(lambda t: features(t).astype(np.float32), na_action=None)
+
+    order = F.xxhash64(F.lit(seed), key)
+    good, bad = (labels.where(F.col("label") == label).select(key, "label").orderBy(order, key).limit(sample) for label in (1, 0))
+    rows = docs.select(key, "text").join(good.unionByName(bad), key).select("label", order.alias("order"), describe("text").alias("x")).toPandas()
+    rows = rows.sort_values(["label", "order"])
+    x, y = np.array(rows["x"].tolist(), dtype=np.float64).reshape(-1, FEATURES), rows["label"].to_numpy()
     good, bad = x[y == 1], x[y == 0]
     if not len(good) or not len(bad):
         return Model(np.zeros(FEATURES), -1.0, accept)
