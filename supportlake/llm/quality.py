@@ -99,7 +99,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str, accept: float = 0.3, sampl
     cuts = np.quantile(scores, np.linspace(0, 1, 1001))
     above = np.array([[(scores[y == 1] >= c).mean(), (scores[y == 0] < c).mean()] for c in cuts])
     best = np.flatnonzero(np.isclose(total := above.sum(axis=1), total.max()))
-    return Model(weights, float(cuts[best[len(best) // 2]]), accept)
+    cut = cuts[best[len(best) // 2]]
+    under, over = scores[scores < cut], scores[scores >= cut]  # the threshold keeps the same distance from both
+    return Model(weights, float((max(under, default=over.min()) + over.min()) / 2), accept)
 
 
 def score(text: Column, model: Model) -> Column:
