@@ -406,8 +406,10 @@ def land_ticket_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     sequenced = with_file_ordered_seq(parsed.accepted, lines)
     rows = stamp_lineage(sequenced, NEW_LOAD, LANDING_TS, source_file=F.col("file_name"))
     store = _store(spark, source_dir)
-    store.write(parsed.rejected.withColumn("batch_id", F.lit(NEW_LOAD)), "quarantine", "ticket_csv_lines")
-    store.write(parsed.per_file.withColumn("batch_id", F.lit(NEW_LOAD)), "log", "ticket_csv_loads")
+    store.write(parsed.rejected.withColumn("batch_id", F.lit(NEW_LOAD)), "quarantine", "ticket_csv_lines",
+                partition_by=["batch_id"], dynamic=True)
+    store.write(parsed.per_file.withColumn("batch_id", F.lit(NEW_LOAD)), "log", "ticket_csv_loads",
+                partition_by=["batch_id"], dynamic=True)
     return _append_load(store, "raw_tickets", rows, NEW_LOAD)
 
 
@@ -418,7 +420,8 @@ def land_survey_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     payloads = scan_table(spark, source_dir, "survey_payloads")
     decoded = decode_survey_payloads(payloads, NEW_LOAD, LANDING_TS)
     store = _store(spark, source_dir)
-    store.write(decoded.quarantine, "quarantine", "survey_payloads")
+    store.write(decoded.quarantine.withColumn("batch_id", F.lit(NEW_LOAD)), "quarantine", "survey_payloads",
+                partition_by=["batch_id"], dynamic=True)
     return _append_load(store, "raw_surveys", decoded.rows, NEW_LOAD)
 
 
@@ -427,8 +430,8 @@ def upsert_ticket_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     state: each ticket keeps its latest version."""
     store = _store(spark, source_dir)
     new_load = land_ticket_csv(spark, source_dir)
-    state = refresh.ticket_state(store, RawTables(spark, source_dir).tickets, through_batch=5)
-    merged = refresh.upsert_tickets(store, state, new_load, through_batch=NEW_LOAD)
+    refresh.ticket_state(store, RawTables(spark, source_dir).tickets)
+    merged = refresh.upsert_tickets(store, new_load)
     return merged.drop("row_seq")
 
 

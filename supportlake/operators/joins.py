@@ -6,8 +6,6 @@ planner broadcasts a side whose estimated size is under
 sort-merge join into a broadcast join once a shuffled side proves small at
 run time.  Beyond those limits the join stays a shuffle join, so nothing
 that grows with the data is shipped whole to every task.
-``broadcast_if_small`` is the explicit form, for callers that want the
-check made up front.
 """
 
 from __future__ import annotations
@@ -15,22 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a dimension may have to be shipped to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when ``df`` has at most ``row_limit`` rows.
-
-    The check counts at most ``row_limit + 1`` rows, so it stays cheap for a
-    large side; beyond the limit the join falls back to a shuffle join, which
-    adaptive execution may still turn into a broadcast at run time.
-    """
-    if df.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(df)
-    return df
-
-
 def lookup(left: DataFrame, right: DataFrame, condition: Column | str | list, how: str = "left") -> DataFrame:
     """Join ``left`` to a dimension ``right``; Spark broadcasts the dimension
     when its planned or measured size is under the broadcast threshold."""

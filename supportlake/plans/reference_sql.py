@@ -90,47 +90,26 @@ dim_calendar AS (
   SELECT calendar_date, day_of_week, month_num, year_num, is_weekend, is_holiday, holiday_name,
          business_day_flag FROM calendar_clean
 ),
-survey_per_ticket AS (
-  SELECT ticket_id, max(customer_rating) AS customer_rating, max(feedback_sentiment) AS feedback_sentiment
-  FROM surveys_clean GROUP BY 1
-),
 fact_tickets AS (
-  SELECT t.ticket_id, t.customer_id, t.department_id, t.agent_id, t.created_at, t.first_response_at,
-         t.resolved_at, CAST(t.created_at AS DATE) AS created_date, CAST(t.resolved_at AS DATE) AS resolved_date,
-         t.priority, t.status, t.channel, t.issue_type, t.first_response_minutes, t.resolution_minutes,
-         t.sla_target_hours, t.sla_breached_flag, s.customer_rating, s.feedback_sentiment
-  FROM tickets_clean t LEFT JOIN survey_per_ticket s ON t.ticket_id = s.ticket_id
-),
-created_daily AS (
-  SELECT created_date AS support_date, count(DISTINCT ticket_id) AS tickets_created,
-         sum(first_response_minutes)::DOUBLE / count(first_response_minutes) AS avg_first_response_minutes,
-         sum(resolution_minutes)::DOUBLE / count(resolution_minutes) AS avg_resolution_minutes,
-         sum(sla_breached_flag) AS sla_breach_count,
-         sum(customer_rating)::DOUBLE / count(customer_rating) AS avg_customer_rating
-  FROM fact_tickets GROUP BY 1
-),
-resolved_daily AS (
-  SELECT resolved_date AS support_date, count(DISTINCT ticket_id) AS tickets_resolved
-  FROM fact_tickets WHERE resolved_date IS NOT NULL GROUP BY 1
-),
-backlog_daily AS (
-  SELECT c.calendar_date AS support_date, count(DISTINCT f.ticket_id) AS open_backlog
-  FROM dim_calendar c LEFT JOIN fact_tickets f
-    ON f.created_date <= c.calendar_date AND (f.resolved_date IS NULL OR f.resolved_date > c.calendar_date)
-  GROUP BY 1
+  SELECT ticket_id, customer_id, department_id, agent_id, created_at, first_response_at, resolved_at,
+         created_at::DATE AS created_date, resolved_at::DATE AS resolved_date, priority, status, channel, issue_type,
+         first_response_minutes, resolution_minutes, sla_target_hours, sla_breached_flag,
+         (SELECT max(v.customer_rating) FROM surveys_clean v WHERE v.ticket_id = t.ticket_id) AS customer_rating,
+         (SELECT max(v.feedback_sentiment) FROM surveys_clean v WHERE v.ticket_id = t.ticket_id) AS feedback_sentiment
+  FROM tickets_clean t
 ),
+-- every date meets every ticket; the filters say which tickets each measure counts
 fct_support_daily AS (
-  SELECT c.calendar_date AS support_date,
-         CAST(coalesce(cd.tickets_created, 0) AS BIGINT) AS tickets_created,
-         CAST(coalesce(rd.tickets_resolved, 0) AS BIGINT) AS tickets_resolved,
-         CAST(coalesce(bd.open_backlog, 0) AS BIGINT) AS open_backlog,
-         cd.avg_first_response_minutes, cd.avg_resolution_minutes,
-         CAST(coalesce(cd.sla_breach_count, 0) AS BIGINT) AS sla_breach_count,
-         cd.avg_customer_rating
-  FROM dim_calendar c
-  LEFT JOIN created_daily cd ON c.calendar_date = cd.support_date
-  LEFT JOIN resolved_daily rd ON c.calendar_date = rd.support_date
-  LEFT JOIN backlog_daily bd ON c.calendar_date = bd.support_date
+  SELECT d AS support_date,
+         count(DISTINCT ticket_id) FILTER (created_date = d) AS tickets_created,
+         count(DISTINCT ticket_id) FILTER (resolved_date = d) AS tickets_resolved,
+         count(DISTINCT ticket_id) FILTER (created_date <= d AND coalesce(resolved_date > d, TRUE)) AS open_backlog,
+         avg(first_response_minutes) FILTER (created_date = d) AS avg_first_response_minutes,
+         avg(resolution_minutes) FILTER (created_date = d) AS avg_resolution_minutes,
+         coalesce(sum(sla_breached_flag) FILTER (created_date = d), 0)::BIGINT AS sla_breach_count,
+         avg(customer_rating) FILTER (created_date = d) AS avg_customer_rating
+  FROM (SELECT calendar_date AS d FROM dim_calendar) LEFT JOIN fact_tickets ON TRUE
+  GROUP BY d
 )"""
 
 
@@ -359,10 +338,12 @@ SELECT 'duplicate_ticket_ids' AS check_name,
 UNION ALL SELECT 'null_ticket_ids', (SELECT count(*) FROM tickets_clean WHERE ticket_id IS NULL)
 UNION ALL SELECT 'bad_first_response_times', (SELECT count(*) FROM tickets_clean WHERE first_response_minutes < 0)
 UNION ALL SELECT 'bad_resolution_times', (SELECT count(*) FROM tickets_clean WHERE resolution_minutes < 0)
-UNION ALL SELECT 'tickets_with_missing_agents', (SELECT count(*) FROM tickets_clean t
-  LEFT JOIN agents_clean a ON t.agent_id = a.agent_id WHERE a.agent_id IS NULL)
-UNION ALL SELECT 'tickets_with_missing_departments', (SELECT count(*) FROM tickets_clean t
-  LEFT JOIN departments_clean d ON t.department_id = d.department_id WHERE d.department_id IS NULL)
+UNION ALL SELECT 'tickets_with_missing_agents',
+  (SELECT count_if(agent_id IS NULL OR list_position(known, agent_id) IS NULL)
+   FROM tickets_clean, (SELECT list(DISTINCT agent_id) AS known FROM agents_clean))
+UNION ALL SELECT 'tickets_with_missing_departments',
+  (SELECT count_if(department_id IS NULL OR list_position(known, department_id) IS NULL)
+   FROM tickets_clean, (SELECT list(DISTINCT department_id) AS known FROM departments_clean))
 UNION ALL SELECT 'invalid_survey_ratings', (SELECT count(*) FROM surveys_clean
   WHERE customer_rating NOT BETWEEN 1 AND 5)
 UNION ALL SELECT 'invalid_sla_hours', (SELECT count(*) FROM departments_clean WHERE sla_hours <= 0)""")
@@ -540,7 +521,8 @@ SELECT ticket_id, count(*) AS reopen_count, min(valid_from_batch) AS first_reope
 WHERE prev IN ('RESOLVED', 'CLOSED') AND status IN ('OPEN', 'PENDING', 'ON_HOLD') GROUP BY 1"""
 
 FIRST_CONTACT_RESOLUTION_SQL = with_marts(f"""
-WITH moved AS (SELECT DISTINCT ticket_id FROM ({AGENT_REASSIGNMENTS_SQL}))
+WITH moved AS (SELECT DISTINCT ticket_id FROM ({AGENT_REASSIGNMENTS_SQL})
+  WHERE from_agent IS NOT NULL AND to_agent IS NOT NULL)
 SELECT department_id, channel, count(*) AS resolved_tickets,
        count(*) FILTER (WHERE ticket_id NOT IN (SELECT ticket_id FROM moved)) AS first_contact_tickets,
        (count(*) FILTER (WHERE ticket_id NOT IN (SELECT ticket_id FROM moved)))::DOUBLE / count(*) AS first_contact_rate
@@ -551,7 +533,7 @@ WITH b AS (
   SELECT c.calendar_date, f.agent_id, count(*) AS open_tickets
   FROM dim_calendar c JOIN fact_tickets f
     ON f.created_date <= c.calendar_date AND (f.resolved_date IS NULL OR f.resolved_date > c.calendar_date)
-  WHERE f.ticket_id IS NOT NULL GROUP BY 1, 2)
+  WHERE f.ticket_id IS NOT NULL AND f.agent_id IS NOT NULL GROUP BY 1, 2)
 SELECT a.team_name, b.calendar_date, count(*) AS agents, CAST(sum(b.open_tickets) AS BIGINT) AS open_tickets,
        min(b.open_tickets) AS min_open, max(b.open_tickets) AS max_open,
        stddev_pop(b.open_tickets::DOUBLE) / nullif(avg(b.open_tickets::DOUBLE), 0) AS open_cv

@@ -3,8 +3,7 @@ keyed upserts of newly landed loads into stored state.
 
 Staging and mart tables are always rebuilt from the raw layer and replaced
 whole, so a run that stopped midway is recovered by running again: partial
-outputs are overwritten, never read.  Overwriting Parquet is not atomic; the
-raw layer is the recovery source.
+outputs are never read.
 """
 
 from __future__ import annotations
@@ -147,13 +146,27 @@ def upsert_latest(store: TableStore, name: str, new_rows: DataFrame, key: str) -
     return store.read("state", name)
 
 
-def ticket_state(store: TableStore, raw_tickets: DataFrame, through_batch: int) -> DataFrame:
-    """Current version of every ticket over loads up to ``through_batch``."""
-    rows = raw_tickets.where(F.col("batch_id") <= through_batch)
-    return keyed_state(store, "tickets", rows, "ticket_id")
+def ticket_state(store: TableStore, raw_tickets: DataFrame) -> DataFrame:
+    """Current version of every ticket over all loads of the raw table.
 
+    The rows merged from each load are counted, so loads that are new or have
+    grown since the last call are merged into the stored state.
+    """
+    merged = raw_tickets.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    if not store.exists("state", "tickets"):
+        state = keyed_state(store, "tickets", raw_tickets, "ticket_id")
+    else:
+        known = store.read("state", "_tickets_loads")
+        changed = [r["batch_id"] for r in merged.exceptAll(known).collect()]
+        state = store.read("state", "tickets")
+        if changed:
+            loads = raw_tickets.where(F.col("batch_id").isin(changed))
+            state = upsert_latest(store, "tickets", conform(loads, schemas.RAW["raw_tickets"]), "ticket_id")
+    store.write(merged, "state", "_tickets_loads")
+    return state
 
-def upsert_tickets(store: TableStore, state: DataFrame, new_load: DataFrame, through_batch: int) -> DataFrame:
+
+def upsert_tickets(store: TableStore, new_load: DataFrame) -> DataFrame:
     """Merge a ticket load into the stored ticket state."""
     merged = upsert_latest(store, "tickets", conform(new_load, schemas.RAW["raw_tickets"]), "ticket_id")
     return conform(merged, schemas.struct(*schemas.TICKET_DATA, ("batch_id", schemas.I), ("row_seq", schemas.L)))

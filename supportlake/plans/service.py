@@ -26,7 +26,8 @@ def reopened_tickets(history: DataFrame) -> DataFrame:
 def first_contact_resolution(fact: DataFrame, reassignments: DataFrame) -> DataFrame:
     """Per department and channel (as stored, NULL one group each): resolved
     tickets, those never handed to another agent, and their share."""
-    moved = reassignments.select(F.col("ticket_id").alias("_moved")).distinct()
+    handed = reassignments.where(F.col("from_agent").isNotNull() & F.col("to_agent").isNotNull())
+    moved = handed.select(F.col("ticket_id").alias("_moved")).distinct()
     resolved = fact.where(F.col("ticket_id").isNotNull() & F.col("resolved_at").isNotNull())
     flagged = resolved.join(moved, F.col("ticket_id") == F.col("_moved"), "left").withColumn(
         "_first_contact", F.col("_moved").isNull())
@@ -40,9 +41,11 @@ def first_contact_resolution(fact: DataFrame, reassignments: DataFrame) -> DataF
 def agent_workload_balance(agent_backlog: DataFrame, dim_agents: DataFrame) -> DataFrame:
     """Per team (from the agent dimension; NULL for unknown agents) and
     calendar date: agents holding open tickets, open tickets, the least and
-    greatest per agent, and the coefficient of variation (population)."""
+    greatest per agent, and the coefficient of variation (population).  Tickets
+    without an agent are nobody's workload."""
     teams = dim_agents.where(F.col("agent_id").isNotNull()).select(F.col("agent_id").alias("_a_id"), "team_name")
-    rows = lookup(agent_backlog, teams, F.col("agent_id") == F.col("_a_id")).withColumn(
+    held = agent_backlog.where(F.col("agent_id").isNotNull())
+    rows = lookup(held, teams, F.col("agent_id") == F.col("_a_id")).withColumn(
         "_n", F.col("open_tickets").cast("double"))
     per = rows.groupBy("team_name", "calendar_date").agg(
         F.count(F.lit(1)).alias("agents"), F.sum("open_tickets").alias("open_tickets"),

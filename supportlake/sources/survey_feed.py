@@ -33,8 +33,8 @@ try:
 except (ImportError, AttributeError):
     pass
 
-# Array positions per response that row_seq reserves.
-POSITIONS_PER_RESPONSE = 1_000_000
+# Array positions per response that row_seq reserves: as many as an array can have.
+POSITIONS_PER_RESPONSE = 1 << 31
 
 
 @dataclass
@@ -53,21 +53,24 @@ def decode_survey_payloads(payloads: DataFrame, batch_id: int, ingestion_ts: str
     """Survey rows with lineage from the fetched responses.
 
     ``row_seq`` orders rows by ``payload_id``, then position in the array:
-    ``payload_id * 1,000,000 + position``; a response with more elements than
-    that fails the job rather than reuse a sequence number.
+    ``payload_id * 2^31 + position``.  A body counts only if all of it is one
+    valid JSON array; each element gives a row, whatever its kind.
     """
     from supportlake.functions.time import ntz_literal
 
-    parsed = payloads.withColumn("_items", F.from_json(F.col("body"), T.ArrayType(ELEMENT)))
-    good = (F.col("http_status") == 200) & F.ltrim(F.col("body")).startswith("[") & F.col("_items").isNotNull()
+    # Inside one more array, text after the body's own array shows as a second element or an error.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    one_array = (F.try_variant_get(whole, "$[0]", "array<variant>").isNotNull()
+                 & F.try_variant_get(whole, "$[1]", "variant").isNull())
+    parsed = payloads.withColumn("_items", F.from_json(F.col("body"), T.ArrayType(T.StringType())))
+    good = (F.col("http_status") == 200) & one_array & F.col("_items").isNotNull()
     quarantine = parsed.where(~F.coalesce(good, F.lit(False))).select(
         "payload_id", "endpoint", "fetched_at", "http_status",
         F.when(F.col("http_status") != 200, F.lit("http_status"))
          .otherwise(F.lit("unparseable_body")).alias("reason"))
-    items = parsed.where(good).select("payload_id", F.posexplode("_items").alias("_pos", "_item"))
-    seq = F.when(F.col("_pos") < POSITIONS_PER_RESPONSE,
-                 F.col("payload_id") * F.lit(POSITIONS_PER_RESPONSE) + F.col("_pos")).otherwise(
-        F.raise_error(F.lit("survey response has more elements than row_seq reserves")))
+    items = parsed.where(good).select("payload_id", F.posexplode("_items").alias("_pos", "_text")).withColumn(
+        "_item", F.from_json("_text", ELEMENT))
+    seq = F.col("payload_id") * F.lit(POSITIONS_PER_RESPONSE) + F.col("_pos")
     rows = items.select(
         F.col("_item.survey_id").alias("survey_id"),
         F.col("_item.ticket_id").alias("ticket_id"),

@@ -8,12 +8,13 @@ stored files instead of recomputing the lineage.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from supportlake import schemas
 from supportlake.session import namespace_for, warehouse_root
@@ -112,12 +113,13 @@ class RawTables:
 
 
 class TableStore:
-    """Parquet tables under ``root/<layer>/<name>``.
+    """Parquet tables under ``root/<layer>/<name>``, each write in a version folder of its own.
 
-    ``write`` replaces a table (or, with ``mode="append"``, adds files to it)
-    and returns the stored table.  Overwriting Parquet is not atomic: a
-    failure midway leaves the table partly written, and the raw layer is the
-    source to rebuild it from.
+    A version counts once Spark has marked its write as complete, and the
+    latest complete one is the table.  A failed write leaves the table as it
+    was, and a DataFrame read earlier stays readable after the table is
+    written again.  Old versions are never removed here; expire them with the
+    storage's own rules, once no job reads them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -133,39 +135,39 @@ class TableStore:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def live(self, layer: str, name: str) -> str | None:
+        """The folder of the latest complete version, if there is one."""
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/v*/_SUCCESS")
+        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+        return max((f.getPath().getParent().toString() for f in found), default=None)
+
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
               partition_by: Sequence[str] | None = None, dynamic: bool = False,
               read_back: bool = True) -> DataFrame | None:
+        """Store ``df`` as a new version and return it as stored.  ``dynamic``
+        replaces only the partitions that ``df`` has, and ``mode="append"``
+        adds to the table: both change the live version."""
+        live = self.live(layer, name) if dynamic or mode == "append" else None
+        folder = live or f"{self.path(layer, name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if dynamic:
+        if dynamic and live:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(layer, name))
+        writer.parquet(folder)
         if not read_back:
             return None
-        stored = self.spark.read.schema(nullable(df.schema)).parquet(self.path(layer, name))
-        return stored.select(*df.columns)
+        return self.spark.read.schema(nullable(df.schema)).parquet(folder).select(*df.columns)
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path(layer, name))
+        df = self.spark.read.parquet(self.live(layer, name) or self.path(layer, name))
         return conform(df, schema) if schema is not None else df
 
     def exists(self, layer: str, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return self.live(layer, name) is not None
 
     def ensure(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
         """Create an empty typed table when none exists yet."""
         if not self.exists(layer, name):
-            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(layer, name))
+            self.write(self.spark.createDataFrame([], schema), layer, name, read_back=False)
         return self.read(layer, name, schema)
-
-    def publish_view(self, layer: str, name: str, view: str) -> DataFrame:
-        """Expose a stored table unchanged as a temporary view."""
-        df = self.read(layer, name)
-        df.createOrReplaceTempView(view)
-        return df

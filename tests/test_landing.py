@@ -8,6 +8,8 @@ import datetime as dt
 import json
 import re
 
+from pyspark.sql import functions as F
+
 from supportlake import schemas
 from supportlake.sources.csv_lines import parse_csv_lines, with_file_ordered_seq
 from supportlake.sources.survey_feed import decode_survey_payloads
@@ -60,6 +62,14 @@ def test_ticket_csv_lines_match_csv_module(spark, data_root):
         assert sorted((r.file_name, r.line_no) for r in parsed.rejected.collect()) == want_rejected
 
 
+def test_quote_inside_an_unquoted_field_is_data(spark):
+    from supportlake.sources.csv_lines import fields
+    lines = ['a,15" screen', '"x, ""y""",b', ",,", 'a,"b"', ""]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert [r[0] for r in df.select(fields(F.col("line"))).collect()] == [
+        ["a", '15" screen'], ['"x, ""y"""', "b"], ["", "", ""], ["a", '"b"'], [""]]
+
+
 def test_row_seq_orders_by_file_then_line(spark):
     # Made-up CSV lines for the test: two files, a header each, a quoted field.
     header = "ticket_id,customer_id,department_id,agent_id,created_at,first_response_at,resolved_at," \
@@ -88,6 +98,7 @@ def expected_survey_rows(payloads):
             quarantined.append(payload_id)
             continue
         for pos, item in enumerate(items):
+            item = item if isinstance(item, dict) else {}
             rating = item.get("customer_rating")
             if isinstance(rating, bool):
                 value = None
@@ -100,7 +111,7 @@ def expected_survey_rows(payloads):
             text = lambda k: None if item.get(k) is None else str(item.get(k))
             rows.append((text("survey_id"), text("ticket_id"), value, text("feedback_sentiment"),
                          parse_ts(item.get("submitted_at")) if isinstance(item.get("submitted_at"), str) else None,
-                         payload_id * 1_000_000 + pos))
+                         payload_id * 2**31 + pos))
     return sorted(rows, key=str), sorted(quarantined)
 
 
@@ -118,6 +129,9 @@ def test_survey_feed_matches_json_module(spark, data_root):
          ' "submitted_at": "2025-10-31"}, {"survey_id": "S6", "customer_rating": true,'
          ' "submitted_at": "2025-02-30 10:00:00"}]'),
         (5, "e", dt.datetime(2025, 11, 1, 2), 200, "[]"),
+        (6, "e", dt.datetime(2025, 11, 1, 2), 200, '\n[{"survey_id": "S7"}, "x"]'),
+        (7, "e", dt.datetime(2025, 11, 1, 2), 200, "[{'survey_id': 'S8'}]"),
+        (8, "e", dt.datetime(2025, 11, 1, 2), 200, '[{"survey_id": "S9"}] and more'),
     ], schemas.SURVEY_PAYLOADS)
     for payloads in (made_up, scan_table(spark, f"{data_root}/sf0.01", "survey_payloads"),
                      scan_table(spark, f"{data_root}/odd", "survey_payloads"),

@@ -104,13 +104,3 @@ def test_history_extended_by_a_load_equals_full_history(spark, sf001):
         full = build(table)
         rows = lambda df: sorted(map(tuple, df.select(*full.columns).collect()), key=str)
         assert rows(extended) == rows(full)
-
-
-def test_broadcast_only_behind_a_row_check(spark):
-    from supportlake.operators.joins import broadcast_if_small
-    small = spark.range(5).withColumnRenamed("id", "k")
-    big = spark.range(50).withColumnRenamed("id", "k")
-    facts = spark.range(100).withColumnRenamed("id", "k")
-    hinted = facts.join(broadcast_if_small(small, row_limit=10), "k")._jdf.queryExecution().optimizedPlan().toString()
-    plain = facts.join(broadcast_if_small(big, row_limit=10), "k")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in hinted.lower() and "strategy=broadcast" not in plain.lower()

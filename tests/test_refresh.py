@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from supportlake import jobs
+from supportlake.operators.dedup import keep_last
 from supportlake.plans import refresh
 from supportlake.sources.tables import RawTables, TableStore
 
@@ -31,14 +33,30 @@ def test_rerun_gives_identical_tables(spark, run_dir, sf0001):
 def test_repeated_upsert_changes_nothing(spark, run_dir, sf0001):
     store = TableStore(spark, f"{run_dir}/upsert-{uuid.uuid4().hex[:6]}")
     raw = RawTables(spark, sf0001).tickets
-    state = refresh.ticket_state(store, raw, through_batch=4)
+    refresh.ticket_state(store, raw.where(F.col("batch_id") <= 4))
     load = raw.where(F.col("batch_id") == 5)
-    once = _rows(refresh.upsert_tickets(store, state, load, 5))
-    twice = _rows(refresh.upsert_tickets(store, state, load, 5))
-    assert once == twice
-    from supportlake.operators.dedup import keep_last
-    full = keep_last(raw, ["ticket_id"]).select(*refresh.upsert_tickets(store, state, load, 5).columns)
-    assert once == _rows(full)
+    merged = refresh.upsert_tickets(store, load)
+    once = _rows(merged)
+    assert once == _rows(refresh.upsert_tickets(store, load))
+    assert once == _rows(keep_last(raw, ["ticket_id"]).select(*merged.columns))
+
+
+def test_ticket_state_takes_in_loads_that_came_later(spark, run_dir, sf0001):
+    store = TableStore(spark, f"{run_dir}/state-{uuid.uuid4().hex[:6]}")
+    raw = RawTables(spark, sf0001).tickets
+    refresh.ticket_state(store, raw.where(F.col("batch_id") <= 4))
+    state = refresh.ticket_state(store, raw).select(*raw.columns)
+    assert _rows(state) == _rows(keep_last(raw, ["ticket_id"]))
+
+
+def test_stored_results_outlive_the_next_write(spark, run_dir):
+    store = TableStore(spark, f"{run_dir}/versions-{uuid.uuid4().hex[:6]}")
+    first = store.write(spark.range(3).toDF("n"), "mart", "numbers")
+    store.write(spark.range(5).toDF("n"), "mart", "numbers")
+    fails = F.when(F.col("id") == 8, F.raise_error(F.lit("made up for the test")).cast("long")).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="made up for the test"):
+        store.write(spark.range(9).select(fails.alias("n")), "mart", "numbers")
+    assert (first.count(), store.read("mart", "numbers").count()) == (3, 5)
 
 
 def test_daily_plan_has_no_python_or_nested_loop(spark, sf001):

@@ -80,3 +80,16 @@ def test_hourly_volume_with_generous_lateness_equals_exact(spark, run_dir, sf001
                                             allowed_lateness="3650 days")
     rows = lambda df: sorted(map(tuple, df.select("window_start", "channel", "tickets").collect()), key=str)
     assert rows(bounded) == rows(exact)
+
+
+def test_stream_reads_a_file_and_a_folder_of_parts_alike(spark, run_dir, sf0001):
+    from supportlake import schemas
+    from supportlake.streaming.jobs import table_stream
+    raw = spark.read.parquet(f"{sf0001}/raw_tickets.parquet")
+    raw.repartition(3).write.parquet(f"{run_dir}/parts/raw_tickets.parquet")
+    for i, folder in enumerate((sf0001, f"{run_dir}/parts")):
+        seen = []
+        stream = table_stream(spark, folder, schemas.RAW["raw_tickets"], "raw_tickets.parquet")
+        stream.writeStream.foreachBatch(lambda rows, _: seen.append(rows.count())).option(
+            "checkpointLocation", f"{run_dir}/parts/checkpoint-{i}").trigger(availableNow=True).start().awaitTermination()
+        assert sum(seen) == raw.count()
