@@ -73,11 +73,13 @@ class ByteBpe(dict):
 
     def merged(self, text: str) -> list[str]:
         """What applying the merges one by one, lowest rank first, gives."""
-        parts = list(text)
+        parts, none = list(text), len(self.rank)
         while len(parts) > 1:
-            rank, at = min((self.rank.get(p, len(self.rank)), i) for i, p in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.rank):
+            ranks = [self.rank.get(p, none) for p in zip(parts, parts[1:])]
+            lowest = min(ranks)
+            if lowest == none:
                 break
+            at = ranks.index(lowest)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
@@ -97,12 +99,16 @@ class ByteBpe(dict):
 
     def encode_word(self, word: str) -> list[str]:
         placed: list[str] = []
-        at, dead = 0, set()
+        at, end, dead, pairs = 0, len(word), set(), self.pairs
         token = None
-        while at < len(word):
+        while at < end:
             if token is None:
-                token = next(self.tokens.iter_long(word, at))[1]
-            while token and (at + len(token) in dead or placed and not self.compatible(placed[-1], token)):
+                token = word if word in self.ids and not placed else next(self.tokens.iter_long(word, at))[1]
+            while token:
+                if at + len(token) not in dead:
+                    fits = not placed or pairs.get((placed[-1], token))
+                    if fits or fits is None and self.compatible(placed[-1], token):
+                        break
                 token = self.shorter(token)
             if token:
                 placed.append(token)
@@ -112,9 +118,7 @@ class ByteBpe(dict):
                 dead.add(at)
                 last = placed.pop()
                 at -= len(last)
-                token = self.shorter(last)
-                if token is None:
-                    token = ""
+                token = self.shorter(last) or ""
         return placed
 
     def __missing__(self, piece: str) -> bytes:
@@ -160,7 +164,7 @@ def encode(text: Column, tokenizer_file: str) -> Column:
         bpe = load(tokenizer_file)
         return texts.map(lambda t: bpe.encode(t or ""))
 
-    return token_ids(text)
+    return token_ids.asNondeterministic()(text)  # else Spark may encode again for each use of the ids
 
 
 def decode(ids: Column, tokenizer_file: str) -> Column:
