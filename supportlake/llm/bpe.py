@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Distinct pieces of text whose ids a Python worker remembers.
-REMEMBERED_PIECES = 1 << 20
+REMEMBERED_PIECES = 1 << 19
 
 #: A run of Latin letters that ends before an ASCII character of another kind is a word of its own.
 WORD = r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\t-\r -@\[-`{-~]|\Z)"
@@ -64,13 +64,6 @@ class ByteBpe(dict):
         self.prefix: dict[str, str | None] = {}
         self.alphabet = byte_alphabet()
 
-        byte = {c: b for b, c in enumerate(self.alphabet)}
-        texts = {i: bytes(byte[c] for c in t) for t, i in self.ids.items()}
-        texts |= {i: t.encode() for t, i in self.special.items()}
-        texts = [texts.get(i, b"") for i in range(max(texts, default=-1) + 1)]
-        self.offsets = np.cumsum([0, *map(len, texts)])
-        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
-
     def merged(self, text: str) -> list[str]:
         """What applying the merges one by one, lowest rank first, gives."""
         parts, none = list(text), len(self.rank)
@@ -140,6 +133,20 @@ class ByteBpe(dict):
                 at = m.end()
         return b"".join(out)
 
+
+class TokenBytes:
+    """The bytes of all tokens one after the other, and where each token's start."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        byte = {c: b for b, c in enumerate(byte_alphabet())}
+        texts = {i: bytes(byte[c] for c in t) for t, i in spec["model"]["vocab"].items()}
+        texts |= {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
+        texts = [texts.get(i, b"") for i in range(max(texts, default=-1) + 1)]
+        self.offsets = np.cumsum([0, *map(len, texts)])
+        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
+
     def decode(self, ids: bytes) -> str:
         ids = np.frombuffer(ids, "<u4")
         start, size = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
@@ -153,6 +160,12 @@ def load(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+@functools.lru_cache(maxsize=2)
+def load_bytes(path: str) -> TokenBytes:
+    """What decoding needs, far smaller than what encoding does."""
+    return TokenBytes(path)
+
+
 def encode(text: Column, tokenizer_file: str) -> Column:
     """Token ids of a text as binary: little-endian unsigned 32-bit integers.  A null text counts as empty.
 
@@ -171,7 +184,7 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     """The text of ids that :func:`encode` made; special tokens are kept, null ids give null."""
     @F.pandas_udf("string")
     def text_of(column: pd.Series) -> pd.Series:
-        bpe = load(tokenizer_file)
-        return column.map(lambda b: None if b is None else bpe.decode(b))
+        table = load_bytes(tokenizer_file)
+        return column.map(lambda b: None if b is None else table.decode(b))
 
     return text_of(ids)
