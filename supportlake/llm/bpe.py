@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Distinct pieces of text whose ids a Python worker remembers.
-REMEMBERED_PIECES = 1 << 19
+REMEMBERED_PIECES = 1 << 17
 
 #: A run of Latin letters that ends before an ASCII character of another kind is a word of its own.
 WORD = r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\t-\r -@\[-`{-~]|\Z)"
