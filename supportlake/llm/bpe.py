@@ -19,6 +19,7 @@ import re
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -188,3 +189,20 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
         return column.map(lambda b: None if b is None else table.decode(b))
 
     return text_of(ids)
+
+
+def round_trip(text: Column, tokenizer_file: str, rows: int = 256) -> Column:
+    """A struct of what :func:`encode` gives, ``ids``, and the ``text`` that :func:`decode` makes of it.
+
+    One worker process does both, and holds Python values of at most ``rows`` texts at a time.
+    """
+    @F.arrow_udf("struct<ids:binary,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe, table, parts = load(tokenizer_file), load_bytes(tokenizer_file), []
+        for at in range(0, max(len(texts), 1), rows):
+            ids = [bpe.encode(t or "") for t in texts.slice(at, rows).to_pylist()]
+            decoded = pa.array([table.decode(i) for i in ids], pa.string())
+            parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "text"]))
+        return pa.concat_arrays(parts)
+
+    return both.asNondeterministic()(text)  # else Spark may run it again for each use of a field

@@ -33,11 +33,10 @@ def stored(df: DataFrame) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document with the byte-level vocabulary and decode it again; digests of ids and decoded text."""
-    file = tokenizer_file("byte_bpe_50k.json")
-    docs = table(spark, source_dir, "documents").select("doc_id", bpe.encode(F.col("text"), file).alias("ids"))
-    texts = docs.withColumn("decoded", bpe.decode(F.col("ids"), file))
-    return texts.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+    trip = bpe.round_trip(F.col("text"), tokenizer_file("byte_bpe_50k.json"))
+    docs = table(spark, source_dir, "documents").select("doc_id", trip.alias("trip"))
+    return docs.select("doc_id", (F.octet_length("trip.ids") / 4).cast("long").alias("n_tokens"), F.sha2("trip.ids", 256).alias("ids_sha256"),
+                       F.sha2(F.encode("trip.text", "UTF-8"), 256).alias("decoded_sha256"))
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
