@@ -9,7 +9,6 @@ a namespace derived from ``source_dir``.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,6 @@ from supportlake.plans import (
     timeseries,
 )
 from supportlake.plans.landing import append_load
-from supportlake.session import checkpoint_root
 from supportlake.sources.calendar import calendar_spine as spine
 from supportlake.sources.csv_lines import parse_csv_lines, with_file_ordered_seq
 from supportlake.sources.export import export_csv, read_csv
@@ -250,6 +248,10 @@ def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> Dat
     return distributions.approx_daily_distinct_customers(model(spark, source_dir).fact_tickets)
 
 
+def resolution_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return distributions.resolution_survival(model(spark, source_dir).fact_tickets, AS_OF)
+
+
 def sampled_ticket_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return distributions.sampled_ticket_audit(model(spark, source_dir).fact_tickets)
 
@@ -383,6 +385,11 @@ def agent_roster_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, source_dir).write(periods, "history", "agent_roster_history")
 
 
+def agent_handoff_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    transfers = scan_table(spark, source_dir, "ticket_transfers")
+    return history.agent_handoff_paths(RawTables(spark, source_dir).tickets, transfers, AS_OF)
+
+
 def late_ticket_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.late_ticket_arrivals(RawTables(spark, source_dir).tickets)
 
@@ -393,10 +400,6 @@ LANDING_TS = "2025-11-01 03:00:00"
 NEW_LOAD = 6
 
 
-def _append_load(store: TableStore, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
-    return append_load(store, table, rows, batch_id)
-
-
 def land_ticket_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse the dropped ticket CSV lines as load 6: accepted rows are
     appended to the raw ticket table, bad lines go to a quarantine table and
@@ -406,11 +409,9 @@ def land_ticket_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     sequenced = with_file_ordered_seq(parsed.accepted, lines)
     rows = stamp_lineage(sequenced, NEW_LOAD, LANDING_TS, source_file=F.col("file_name"))
     store = _store(spark, source_dir)
-    store.write(parsed.rejected.withColumn("batch_id", F.lit(NEW_LOAD)), "quarantine", "ticket_csv_lines",
-                partition_by=["batch_id"], dynamic=True)
-    store.write(parsed.per_file.withColumn("batch_id", F.lit(NEW_LOAD)), "log", "ticket_csv_loads",
-                partition_by=["batch_id"], dynamic=True)
-    return _append_load(store, "raw_tickets", rows, NEW_LOAD)
+    store.write_load(parsed.rejected.withColumn("batch_id", F.lit(NEW_LOAD)), "quarantine", "ticket_csv_lines", NEW_LOAD)
+    store.write_load(parsed.per_file.withColumn("batch_id", F.lit(NEW_LOAD)), "log", "ticket_csv_loads", NEW_LOAD)
+    return append_load(store, "raw_tickets", rows, NEW_LOAD)
 
 
 def land_survey_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -420,9 +421,8 @@ def land_survey_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     payloads = scan_table(spark, source_dir, "survey_payloads")
     decoded = decode_survey_payloads(payloads, NEW_LOAD, LANDING_TS)
     store = _store(spark, source_dir)
-    store.write(decoded.quarantine.withColumn("batch_id", F.lit(NEW_LOAD)), "quarantine", "survey_payloads",
-                partition_by=["batch_id"], dynamic=True)
-    return _append_load(store, "raw_surveys", decoded.rows, NEW_LOAD)
+    store.write_load(decoded.quarantine.withColumn("batch_id", F.lit(NEW_LOAD)), "quarantine", "survey_payloads", NEW_LOAD)
+    return append_load(store, "raw_surveys", decoded.rows, NEW_LOAD)
 
 
 def upsert_ticket_batch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -456,13 +456,37 @@ def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh_marts(RawTables(spark, source_dir), _store(spark, source_dir), AS_OF).fct_support_daily
 
 
+def land_and_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole daily run: land the dropped ticket files and the fetched
+    survey responses, then rebuild all marts from the given and the landed
+    loads together; returns the daily support fact."""
+    land_ticket_csv(spark, source_dir)
+    land_survey_feed(spark, source_dir)
+    store = _store(spark, source_dir)
+    raw = RawTables(spark, source_dir).with_landed(store)
+    return refresh.refresh_marts(raw, store, LANDING_TS).fct_support_daily
+
+
+def backfill_daily_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily support fact as the run after each ticket load would have
+    published it, and which dates a run restated.  Each run's fact is stored
+    as a table of its own."""
+    raw = RawTables(spark, source_dir)
+    store = _store(spark, source_dir)
+    loads = raw.tickets.where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(
+        F.max("ingestion_ts").alias("as_of")).orderBy("batch_id").collect()
+    runs = [store.write_load(Model(raw.through(load.batch_id), str(load.as_of)).fct_support_daily.select(
+        F.lit(load.batch_id).alias("run_batch_id"), "*"), "history", "fct_support_daily", load.batch_id) for load in loads]
+    return timeseries.restatements(runs)
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream_store(spark: SparkSession, source_dir: str, name: str):
-    """A fresh store and checkpoint for one run of a streaming job."""
-    run = uuid.uuid4().hex[:8]
-    store = TableStore.for_source(spark, source_dir, suffix=f"{name}_{run}")
-    return store, f"{checkpoint_root(spark)}/{name}_{run}"
+    """The store of a streaming job over one input folder, and its checkpoint
+    there: calling the job again resumes the stream."""
+    store = TableStore.for_source(spark, source_dir, suffix=name)
+    return store, store.path("checkpoint", name)
 
 
 def stream_ticket_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -531,6 +555,12 @@ def first_contact_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     return service.first_contact_resolution(m.fact_tickets, history.agent_reassignments(m.raw.tickets))
 
 
+def business_time_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SLA compliance per ticket when only business days count."""
+    m = model(spark, source_dir)
+    return service.business_time_sla(m.fact_tickets, m.dim_calendar, AS_OF)
+
+
 def agent_workload_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """How evenly each team's open tickets are spread over its agents per day."""
     m = model(spark, source_dir)

@@ -1,15 +1,38 @@
 """Distributions of service times and customers: exact and approximate
-quantiles, approximate distinct counts, and a reproducible audit sample."""
+quantiles, survival by age, approximate distinct counts, and a reproducible
+audit sample."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supportlake import schemas
+from supportlake.functions import elapsed_micros, ntz_literal
+from supportlake.functions.time import MICROS_PER_HOUR
 from supportlake.operators.percentiles import nearest_rank
 
 
+def resolution_survival(fact: DataFrame, as_of: str) -> DataFrame:
+    """Share of tickets still open after each hour, per department (NULL one
+    group), with open tickets counted up to ``as_of`` (Kaplan and Meier's
+    estimate).  Tickets with a negative duration are left out.
+
+    Tickets are counted per department and hour first, so the running totals
+    see one row for each hour."""
+    micros = elapsed_micros(F.col("created_at"), F.coalesce("resolved_at", ntz_literal(as_of)))
+    hours = fact.where(F.col("ticket_id").isNotNull() & (micros >= 0)).groupBy(
+        "department_id", F.floor(micros / F.lit(float(MICROS_PER_HOUR))).cast("int").alias("age_hours")).agg(
+        F.count(F.lit(1)).alias("_tickets"), F.count("resolved_at").alias("resolved_tickets"))
+    department = Window.partitionBy("department_id")
+    at_risk = hours.withColumn("at_risk", F.sum("_tickets").over(department.orderBy(F.desc("age_hours")))).where(
+        F.col("resolved_tickets") > 0)
+    stays = F.log(1 - F.col("resolved_tickets") / F.col("at_risk"))
+    share = F.when(F.col("resolved_tickets") == F.col("at_risk"), F.lit(0.0)).otherwise(
+        F.exp(F.sum(stays).over(department.orderBy("age_hours"))))
+    return at_risk.select("department_id", "age_hours", "at_risk", "resolved_tickets", share.alias("open_share"))
+
+
 def response_time_percentiles(fact: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of first-response and
     resolution minutes per department (NULL one group).

@@ -538,3 +538,39 @@ SELECT a.team_name, b.calendar_date, count(*) AS agents, CAST(sum(b.open_tickets
        min(b.open_tickets) AS min_open, max(b.open_tickets) AS max_open,
        stddev_pop(b.open_tickets::DOUBLE) / nullif(avg(b.open_tickets::DOUBLE), 0) AS open_cv
 FROM b LEFT JOIN dim_agents a ON b.agent_id = a.agent_id GROUP BY 1, 2""")
+
+AGENT_HANDOFF_PATHS_SQL = f"""
+WITH t AS (SELECT *, coalesce(resolved_at, {AS_OF}) AS span_end FROM {latest_sql('raw_tickets', 'ticket_id')} WHERE ticket_id IS NOT NULL),
+m AS (SELECT DISTINCT * FROM ticket_transfers WHERE transferred_at IS NOT NULL AND ticket_id IN (SELECT ticket_id FROM t)),
+f AS (SELECT ticket_id, arg_min(coalesce(from_agent_id, ''), (transferred_at, transfer_id)) AS holder FROM m GROUP BY 1),
+h AS (SELECT ticket_id, CASE WHEN f.ticket_id IS NULL THEN agent_id ELSE nullif(f.holder, '') END AS agent_id, NULL::TIMESTAMP AS moved_at, -1 AS id
+      FROM t LEFT JOIN f USING (ticket_id)
+      UNION ALL SELECT ticket_id, to_agent_id, transferred_at, transfer_id FROM m),
+s AS (SELECT * FROM h QUALIFY id = -1 OR agent_id IS DISTINCT FROM
+        lag(agent_id) OVER (PARTITION BY ticket_id ORDER BY moved_at NULLS FIRST, id)),
+b AS (SELECT s.*, span_end, CASE WHEN created_at <= span_end THEN
+        CASE WHEN moved_at IS NULL OR moved_at < created_at THEN created_at WHEN moved_at > span_end THEN span_end ELSE moved_at END END AS started_at
+      FROM s JOIN t USING (ticket_id))
+SELECT ticket_id, row_number() OVER w AS position, agent_id, started_at,
+       (epoch_us(coalesce(lead(started_at) OVER w, span_end)) - epoch_us(started_at)) / 3600000000.0 AS hours
+FROM b WINDOW w AS (PARTITION BY ticket_id ORDER BY moved_at NULLS FIRST, id)"""
+
+RESOLUTION_SURVIVAL_SQL = with_marts(f"""
+WITH d AS (SELECT department_id, resolved_at, (epoch_us(coalesce(resolved_at, {AS_OF})) - epoch_us(created_at)) AS us
+           FROM fact_tickets WHERE ticket_id IS NOT NULL AND created_at IS NOT NULL),
+a AS (SELECT department_id, resolved_at, us // 3600000000 AS age FROM d WHERE us >= 0),
+e AS (SELECT department_id, age, count(*) AS resolved_tickets FROM a WHERE resolved_at IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT e.*, (SELECT count(*) FROM a WHERE a.department_id IS NOT DISTINCT FROM e.department_id AND a.age >= e.age) AS at_risk FROM e)
+SELECT department_id, age AS age_hours, at_risk, resolved_tickets,
+       product(1 - resolved_tickets / at_risk) OVER (PARTITION BY department_id ORDER BY age) AS open_share FROM r""")
+
+BUSINESS_TIME_SLA_SQL = with_marts(f"""
+WITH t AS (SELECT *, coalesce(resolved_at, {AS_OF}) AS span_end FROM fact_tickets WHERE ticket_id IS NOT NULL AND created_at IS NOT NULL),
+days AS (SELECT day FROM (SELECT unnest(generate_series((SELECT min(created_at)::DATE FROM t), (SELECT max(span_end)::DATE FROM t), INTERVAL 1 DAY)) AS day)
+         LEFT JOIN dim_calendar c ON c.calendar_date = day::DATE
+         WHERE CASE WHEN c.calendar_date IS NULL THEN isodow(day) < 6 ELSE coalesce(c.business_day_flag, false) END),
+w AS (SELECT ticket_id, sum(epoch_us(least(span_end, day + INTERVAL 1 DAY)) - epoch_us(greatest(created_at, day))) AS us
+      FROM t JOIN days ON day < span_end AND day + INTERVAL 1 DAY > created_at WHERE span_end >= created_at GROUP BY 1)
+SELECT ticket_id, department_id, agent_id, CASE WHEN span_end >= created_at THEN coalesce(us, 0) / 3600000000.0 END AS business_hours, sla_target_hours,
+       CASE WHEN span_end >= created_at AND coalesce(us, 0) > sla_target_hours * 3600000000 THEN 1 ELSE 0 END AS business_breached_flag, sla_breached_flag
+FROM t LEFT JOIN w USING (ticket_id)""")

@@ -8,6 +8,7 @@ outputs are never read.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,10 @@ class SchemaTestFailure(RuntimeError):
     """Raised after publication when a declared schema test fails."""
 
 
+class SchemaTestWarning(UserWarning):
+    """Given after publication when a declared schema test fails."""
+
+
 def reload_staging(raw: RawTables, store: TableStore, as_of: str = staging.DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the five staging tables, replace each completely, and publish
     them unchanged as ``stg_*`` views.  Returns ``(table_name, row_count)``
@@ -70,9 +75,10 @@ class RefreshResult:
 def refresh_marts(raw: RawTables, store: TableStore, as_of: str = staging.DEFAULT_AS_OF,
                   raise_on_failure: bool = False) -> RefreshResult:
     """Raw tables to staging, three dimensions, both facts, both quality
-    reports and the load counts, all stored.  A failing schema test is
-    reported (and raised only with ``raise_on_failure``) after the marts are
-    published; rerunning on unchanged raw tables gives identical tables."""
+    reports and the load counts, all stored.  A failing schema test gives a
+    ``SchemaTestWarning``, or an error with ``raise_on_failure``, after the
+    marts are published; rerunning on unchanged raw tables gives identical
+    tables."""
     reload_staging(raw, store, as_of)
     read = lambda name: store.read("staging", name)
     dims = {
@@ -91,8 +97,11 @@ def refresh_marts(raw: RawTables, store: TableStore, as_of: str = staging.DEFAUL
                         "quality", "schema_test_report")
     counts = store.write(load_counts({n: raw.table(n) for n in RawTables.NAMES}), "log", "load_counts")
     failed = tests.where(F.col("failures") > 0).limit(1).count() > 0
-    if failed and raise_on_failure:
-        raise SchemaTestFailure("schema tests failed; see the stored schema_test_report")
+    if failed:
+        message = "schema tests failed; see the stored schema_test_report"
+        if raise_on_failure:
+            raise SchemaTestFailure(message)
+        warnings.warn(message, SchemaTestWarning, stacklevel=2)
     return RefreshResult(daily.orderBy("support_date"), report, tests, counts, failed)
 
 

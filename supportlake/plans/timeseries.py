@@ -9,11 +9,12 @@ empty window.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def _day_number(c: str) -> F.Column:
     return F.datediff(F.col(c), F.lit("1970-01-01").cast("date"))
 
@@ -80,3 +81,15 @@ def calendar_coverage_gaps(calendar_clean: DataFrame, fact: DataFrame) -> DataFr
         F.coalesce(F.col("tickets_created"), F.lit(0)).cast("long").alias("tickets_created"),
         F.col("missing_date").between(first_day, last_day).alias("inside_range"),
     )
+
+
+def restatements(runs: list[DataFrame]) -> DataFrame:
+    """The daily facts of successive runs (``run_batch_id`` and the fact's
+    columns) with ``restated``: whether a count differs from what the run
+    before had published for the date."""
+    counts = F.struct("tickets_created", "tickets_resolved", "open_backlog", "sla_breach_count")
+    numbered = [run.withColumn("_run", F.lit(i)) for i, run in enumerate(runs)]
+    date = Window.partitionBy("support_date").orderBy("_run")
+    follows = F.lag("_run").over(date) == F.col("_run") - 1
+    restated = F.coalesce(follows & ~F.lag(counts).over(date).eqNullSafe(counts), F.lit(False))
+    return reduce(DataFrame.unionByName, numbered).withColumn("restated", restated).drop("_run")

@@ -46,7 +46,8 @@ RAW = {
 SURVEY_PAYLOADS = struct(("payload_id", L), ("endpoint", S), ("fetched_at", TS),
                          ("http_status", I), ("body", S))
 TICKET_CSV_LINES = struct(("file_name", S), ("line_no", L), ("line", S))
-LANDING = {"survey_payloads": SURVEY_PAYLOADS, "ticket_csv_lines": TICKET_CSV_LINES}
+TICKET_TRANSFERS = struct(("transfer_id", L), ("ticket_id", S), ("from_agent_id", S), ("to_agent_id", S), ("transferred_at", TS))
+LANDING = {"survey_payloads": SURVEY_PAYLOADS, "ticket_csv_lines": TICKET_CSV_LINES, "ticket_transfers": TICKET_TRANSFERS}
 
 LINEAGE = (("ingestion_ts", TS), ("source_file", S))
 

@@ -101,16 +101,23 @@ class RawTables:
     def surveys(self) -> DataFrame:
         return self.table("raw_surveys")
 
-    def with_load(self, name: str, df: DataFrame) -> "RawTables":
-        """The same tables with ``df`` appended to raw table ``name``."""
+    def with_landed(self, store: "TableStore") -> "RawTables":
+        """The same tables together with all loads that landed in ``store``."""
         loads = {k: list(v) for k, v in self.extra_loads.items()}
-        loads.setdefault(name, []).append(df)
+        for name in self.NAMES:
+            loads.setdefault(name, []).append(store.read_loads("raw", name, schemas.RAW[name]))
         return RawTables(self.spark, self.source_dir, loads, self.batches)
 
     def only_batches(self, batches: Sequence[int]) -> "RawTables":
         """The same tables restricted to some loads (pushed to the scan)."""
         return RawTables(self.spark, self.source_dir, self.extra_loads, batches)
 
+    def through(self, batch_id: int) -> "RawTables":
+        """The same tables as they were after load ``batch_id``."""
+        earlier = RawTables(self.spark, self.source_dir)
+        earlier._tables = {name: self.table(name).where(F.col("batch_id") <= batch_id) for name in self.NAMES}
+        return earlier
+
 
 class TableStore:
     """Parquet tables under ``root/<layer>/<name>``, each write in a version folder of its own.
@@ -135,11 +142,29 @@ class TableStore:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def live(self, layer: str, name: str) -> str | None:
-        """The folder of the latest complete version, if there is one."""
+    def versions(self, layer: str, name: str) -> list[str]:
+        """The folders of all complete versions; ``name`` may be a pattern."""
         marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/v*/_SUCCESS")
         found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks) or []
-        return max((f.getPath().getParent().toString() for f in found), default=None)
+        return sorted(f.getPath().getParent().toString() for f in found)
+
+    def live(self, layer: str, name: str) -> str | None:
+        """The folder of the latest complete version, if there is one."""
+        return max(self.versions(layer, name), default=None)
+
+    def write_load(self, df: DataFrame, layer: str, name: str, load: int) -> DataFrame:
+        """Store ``df`` as one load of a table that grows by loads and return
+        it as stored.  The same load again takes the place of its earlier
+        rows; other loads stay."""
+        return self.write(df, layer, f"{name}/load-{load}")
+
+    def read_loads(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
+        """All loads of a table that grows by loads, in their latest versions;
+        no rows when none was stored."""
+        latest = {folder.rsplit("/", 1)[0]: folder for folder in self.versions(layer, f"{name}/load-*")}
+        if not latest:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*latest.values())
 
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
               partition_by: Sequence[str] | None = None, dynamic: bool = False,

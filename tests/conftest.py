@@ -12,7 +12,7 @@ import pytest
 from supportlake.session import local_session
 
 TABLES = ("raw_tickets", "raw_agents", "raw_departments", "raw_calendar", "raw_surveys",
-          "survey_payloads", "ticket_csv_lines")
+          "survey_payloads", "ticket_csv_lines", "ticket_transfers")
 
 
 @pytest.fixture(scope="session")

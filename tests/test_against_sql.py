@@ -70,6 +70,9 @@ CASES = {
     "stream_hourly_channel_volume": (jobs.stream_hourly_channel_volume, sql.STREAM_HOURLY_CHANNEL_VOLUME_SQL),
     "reopened_tickets": (jobs.reopened_tickets, sql.REOPENED_TICKETS_SQL),
     "first_contact_resolution": (jobs.first_contact_resolution, sql.FIRST_CONTACT_RESOLUTION_SQL),
+    "agent_handoff_paths": (jobs.agent_handoff_paths, sql.AGENT_HANDOFF_PATHS_SQL),
+    "resolution_survival": (jobs.resolution_survival, sql.RESOLUTION_SURVIVAL_SQL),
+    "business_time_sla": (jobs.business_time_sla, sql.BUSINESS_TIME_SLA_SQL),
     "agent_workload_balance": (jobs.agent_workload_balance, sql.AGENT_WORKLOAD_BALANCE_SQL),
 }
 

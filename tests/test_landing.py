@@ -11,6 +11,7 @@ import re
 from pyspark.sql import functions as F
 
 from supportlake import schemas
+from supportlake.sources.csv_files import ingest_csv
 from supportlake.sources.csv_lines import parse_csv_lines, with_file_ordered_seq
 from supportlake.sources.survey_feed import decode_survey_payloads
 from supportlake.sources.tables import scan_table
@@ -205,7 +206,7 @@ def test_csv_columns_follow_the_header(spark):
 def test_ingest_csv_reads_declared_types_by_header(spark, run_dir):
     import os
     import uuid
-    from supportlake.sources.csv_files import ingest_csv, number_rows
+    from supportlake.sources.csv_files import number_rows
     folder = os.path.join(run_dir, f"csv-{uuid.uuid4().hex[:6]}")
     os.makedirs(folder)
     # Made-up department file for the test: columns out of order, NULL tokens, padding, quotes.
@@ -255,3 +256,13 @@ def test_workbook_reader_decodes_cells(spark, run_dir):
     assert [(r.agent_id, r.team_name, r.active_flag, r.hire_date, r.source_file, r.row_seq) for r in rows] == [
         ("AG-01", " Tier 1 ", True, dt.date(2025, 1, 1), "roster.xlsx", 1),
         ("AG-02", None, False, None, "roster.xlsx", 2)]
+
+
+def test_csv_files_with_columns_in_another_order(spark, run_dir):
+    folder = f"{run_dir}/mixed_headers"
+    one = spark.createDataFrame([("D1", "One", "4")], "department_id string, department_name string, sla_hours string")
+    two = spark.createDataFrame([("Two", "8", "D2")], "department_name string, sla_hours string, department_id string")
+    for df in (one, two):  # made-up departments
+        df.write.mode("append").option("header", True).csv(folder)
+    rows = ingest_csv(spark, folder, schemas.struct(*schemas.DEPARTMENT_DATA)).drop("_order", "_file_name")
+    assert sorted(map(tuple, rows.collect())) == [("D1", "One", 4), ("D2", "Two", 8)]

@@ -75,3 +75,31 @@ def test_incremental_load_applied_twice_equals_full_rebuild(spark, run_dir, sf00
     again = _rows(incremental.apply_load(store, load, "2025-11-01 00:00:00", load_id=5))
     full = _rows(jobs.model(spark, sf0001, "2025-11-01 00:00:00").fct_support_daily)
     assert first == again == full
+
+
+def test_landed_loads_reach_the_marts(spark, run_dir, sf0001):
+    with pytest.warns(refresh.SchemaTestWarning):
+        daily = _rows(jobs.land_and_refresh(spark, sf0001))
+    store = TableStore.for_source(spark, sf0001)
+    given = RawTables(spark, sf0001)
+    landed = {name: store.read_loads("raw", name, given.table(name).schema) for name in ("raw_tickets", "raw_surveys")}
+    new = landed["raw_tickets"].where("ticket_id IS NOT NULL").select("ticket_id").distinct()
+    assert new.count() == new.join(store.read("mart", "fact_tickets"), "ticket_id", "left_semi").count() > 0
+    together = RawTables(spark, sf0001, {name: [rows] for name, rows in landed.items()})
+    assert daily == _rows(jobs.Model(together, jobs.LANDING_TS).fct_support_daily)
+    rows = landed["raw_tickets"].count()
+    assert daily == _rows(jobs.land_and_refresh(spark, sf0001))
+    assert rows == store.read_loads("raw", "raw_tickets", given.tickets.schema).count()
+
+
+def test_backfilled_runs_stay_as_published(spark, run_dir, sf0001):
+    runs = jobs.backfill_daily_runs(spark, sf0001).toPandas()
+    assert sorted(runs.run_batch_id.unique()) == [1, 2, 3, 4, 5]
+    counts = ["tickets_created", "tickets_resolved", "open_backlog", "sla_breach_count"]
+    published = {(r.run_batch_id, r.support_date): tuple(getattr(r, c) for c in counts) for r in runs.itertuples()}
+    for r in runs.itertuples():
+        before = published.get((r.run_batch_id - 1, r.support_date))
+        assert r.restated == (before is not None and before != published[r.run_batch_id, r.support_date])
+    as_of = str(RawTables(spark, sf0001).tickets.where("batch_id = 5").selectExpr("max(ingestion_ts)").first()[0])
+    last = jobs.model(spark, sf0001, as_of).fct_support_daily
+    assert {d: published[5, d] for _, d in published if (5, d) in published} == {r.support_date: tuple(r[c] for c in counts) for r in last.collect()}

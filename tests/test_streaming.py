@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from supportlake import schemas
+from supportlake import jobs, schemas
 from supportlake.operators.dedup import keep_last
 from supportlake.sources.tables import RawTables, TableStore
 from supportlake.streaming import jobs as streams
@@ -93,3 +93,16 @@ def test_stream_reads_a_file_and_a_folder_of_parts_alike(spark, run_dir, sf0001)
         stream.writeStream.foreachBatch(lambda rows, _: seen.append(rows.count())).option(
             "checkpointLocation", f"{run_dir}/parts/checkpoint-{i}").trigger(availableNow=True).start().awaitTermination()
         assert sum(seen) == raw.count()
+
+
+def test_job_resumes_where_it_stopped(spark, run_dir, sf0001):
+    folder = f"{run_dir}/arrivals-{uuid.uuid4().hex[:6]}"
+    raw = RawTables(spark, sf0001).tickets
+    for loads in ([1, 2], [3, 4, 5]):
+        raw.where(F.col("batch_id").isin(loads)).write.mode("append").parquet(f"{folder}/raw_tickets.parquet")
+        got = jobs.stream_ticket_state(spark, folder)
+        so_far = keep_last(raw.where(F.col("batch_id") <= loads[-1]), ["ticket_id"]).select(*got.columns)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, so_far.collect()), key=str)
+    store = TableStore.for_source(spark, folder, suffix="ticket_state")
+    commits = spark.read.text(f"{store.path('checkpoint', 'ticket_state')}/commits").select("_metadata.file_name").distinct()
+    assert commits.count() == 2
