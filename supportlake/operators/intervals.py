@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def ever_open(start: str = "created_date", end: str = "resolved_date"):
     """Rows whose interval is not empty: a start and no end on or before it."""
     return F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start)))
@@ -23,20 +22,14 @@ def explode_open_days(rows: DataFrame, calendar_dates: DataFrame, date_col: str
                       start: str = "created_date", end: str = "resolved_date") -> DataFrame:
     """One row per input row and calendar date it is open at the end of.
 
-    Each interval is clipped to the calendar's span before it is expanded, so
-    rows open long before the calendar carry in without generating days
-    outside it; dates the calendar lacks are removed by a semi join with the
-    calendar (a dimension Spark broadcasts when it is small).
+    Rows are expanded over the dates that the calendar has, so neither a
+    missing date nor one mistyped centuries away makes further rows.  The
+    dates are one array: it grows with the calendar, not with the rows.
     """
-    dates = calendar_dates.select(F.col(date_col).alias("_day")).where(F.col("_day").isNotNull())
-    first_day = dates.select(F.min("_day")).scalar()
-    last_day = dates.select(F.max("_day")).scalar()
-    clipped_start = F.greatest(F.col(start), first_day)
-    clipped_end = F.least(F.coalesce(F.date_sub(F.col(end), 1), last_day), last_day)
-    open_rows = rows.where(ever_open(start, end)).withColumns(
-        {"_from": clipped_start, "_to": clipped_end}).where(F.col("_from") <= F.col("_to"))
-    days = open_rows.withColumn(date_col, F.explode(F.sequence(F.col("_from"), F.col("_to")))).drop("_from", "_to")
-    return days.join(dates.distinct(), F.col(date_col) == F.col("_day"), "left_semi")
+    dates = calendar_dates.where(F.col(date_col).isNotNull()).agg(F.array_sort(F.collect_set(date_col))).scalar()
+    opened = rows.where(ever_open(start, end)).withColumn("_dates", dates)
+    held = F.filter("_dates", lambda day: (day >= F.col(start)) & (F.col(end).isNull() | (day < F.col(end))))
+    return opened.withColumn(date_col, F.explode(held)).drop("_dates")
 
 
 def open_counts(rows: DataFrame, calendar_dates: DataFrame, keys: Sequence[str],

@@ -40,11 +40,9 @@ def agent_backlog_daily(fact: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Per calendar date and agent (NULL one group) holding any open ticket:
     how many are open and the oldest creation time among them.
 
-    The least creation time of an open set cannot be swept, so open days are
-    expanded and aggregated; the aggregation combines map-side, so a hot
-    agent contributes one partial row per task and date."""
-    tickets = fact.where(F.col("ticket_id").isNotNull()).select(
-        "agent_id", "created_at", "created_date", "resolved_date")
-    days = explode_open_days(tickets, dim_calendar)
-    return days.groupBy("calendar_date", "agent_id").agg(
-        F.count(F.lit(1)).alias("open_tickets"), F.min("created_at").alias("oldest_created_at"))
+    Tickets with the same agent and days are counted before they are expanded
+    by date, so what is expanded grows with agents and days, not tickets."""
+    spans = fact.where(F.col("ticket_id").isNotNull()).groupBy("agent_id", "created_date", "resolved_date").agg(
+        F.count(F.lit(1)).alias("_tickets"), F.min("created_at").alias("_oldest"))
+    return explode_open_days(spans, dim_calendar).groupBy("calendar_date", "agent_id").agg(
+        F.sum("_tickets").alias("open_tickets"), F.min("_oldest").alias("oldest_created_at"))
