@@ -31,11 +31,18 @@ GENDER = {name: key for key, names in FIRST_NAMES.items() for name in names}
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Don|Doña|Господин|Госпожа|Κύριος|Κυρία"
 NAME = r"[^\W\d_a-zа-яα-ω][^\W\d_]+(?:[-'’][^\W\d_]+)*"
 
-#: Kinds of personal data and secrets, in the order in which they are looked for at one place.
+#: Secrets that start with fixed characters, by kind.  They may hold no digit at all, so they are looked for in the whole text.
+PREFIXED = [(prefix, kind, re.compile(pattern)) for kind, prefixes, pattern in [
+    ("private_key", ["-----BEGIN "], r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\s\S]*?-----END [A-Z ]*PRIVATE KEY-----"),
+    ("secret", ["AKIA", "ASIA"], r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"),
+    ("secret", ["ghp_", "gho_", "ghu_", "ghs_", "ghr_"], r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
+    ("secret", ["sk-"], r"\bsk-[A-Za-z0-9_-]{20,}"),
+    ("secret", ["eyJ"], r"\beyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]+"),
+] for prefix in prefixes]
+
+#: Other kinds of personal data and secrets, in the order in which they are looked for at one place.
 PATTERNS = {
-    "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\s\S]*?-----END [A-Z ]*PRIVATE KEY-----",
-    "secret": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\bgh[pousr]_[A-Za-z0-9]{36,}|\bsk-[A-Za-z0-9_-]{20,}|\beyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]+"
-              r"|(?<=[\"'])[0-9a-f]{32,}(?=[\"'])",
+    "secret": r"(?<=[\"'])[0-9a-f]{32,}(?=[\"'])",
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
@@ -146,9 +153,21 @@ def searched(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def prefixed(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and kind of each secret that starts with fixed characters."""
+    for prefix, kind, pattern in PREFIXED:
+        at = text.find(prefix)
+        while at >= 0:
+            m = pattern.match(text, at)
+            if m:
+                yield *m.span(), kind
+            at = text.find(prefix, m.end() if m else at + 1)
+
+
 def find(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each entity, in order and without overlaps."""
-    found = [(*m.span(), m.lastgroup) for start, end in searched(text) for m in MARKED.finditer(text, start, end)]
+    found = [*prefixed(text)]
+    found += [(*m.span(), m.lastgroup) for start, end in searched(text) for m in MARKED.finditer(text, start, end)]
     for sign in ASSIGNMENT.finditer(text):
         if SECRET_WORD.search(text[max(0, sign.start() - 16):sign.start()]) and (m := ASSIGNED.match(text, sign.end())):
             found.append((*m.span(1), "secret"))
