@@ -3,10 +3,14 @@
 A surrogate follows from the value and a secret key alone, so one person or number gets the same surrogate in every document.  Letters and digits are
 permuted within their own kind by a keyed Feistel network: length, punctuation, capitals, alphabet and vowels stay, and two values never share a surrogate.
 Card numbers keep their brand and check digit, addresses stay public or private, and first names come from a list of the same gender and alphabet.
+
+A person is found after a title or by a listed first name before the surname; the surname is then replaced wherever else the text has it.  Not found are
+people with neither in the text, first names that stand alone, and names written without capitals or in other alphabets than Latin, Cyrillic and Greek.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import ipaddress
 import re
@@ -16,20 +20,68 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: First names by alphabet and gender.
+#: First names by alphabet and gender.  Names that often start a sentence as ordinary words (Will, May, Grace) are left out.
 FIRST_NAMES = {
-    ("latin", "f"): "Alice Anna Carmen Claire Elena Emma Greta Hannah Helena Irene Julia Laura Lucia Maria Marie Sarah Sofia Sophie".split(),
-    ("latin", "m"): "Adam Carlos Daniel David Emil Felix Hugo Jakob Javier John Jonas Louis Lukas Marc Martin Pablo Paul Thomas".split(),
-    ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(),
-    ("cyrillic", "m"): "Антон Борис Виктор Иван Михаил Олег Павел Юрий".split(),
-    ("greek", "f"): "Άννα Ελένη Ζωή Κατερίνα Μαρία Σοφία".split(),
-    ("greek", "m"): "Γιώργος Δημήτρης Κώστας Νίκος Πέτρος Σπύρος".split(),
+    ("latin", "f"): """
+        Abigail Adriana Agnes Agnieszka Aisha Alejandra Alessandra Alexandra Alice Alicia Alison Allison Amanda Amelia Amy Ana Andrea Angela
+        Angelina Anita Anja Ann Anna Anne Annette Annika Antonia Ariana Ashley Astrid Audrey Aurora Ava Barbara Beatrice Beatriz Bernadette
+        Beth Bianca Birgit Brenda Bridget Brigitte Brittany Camila Camille Carla Carmen Carol Carolina Caroline Caterina Catherine Cecilia
+        Celine Chantal Charlotte Chiara Chloe Christina Christine Cindy Claire Clara Claudia Colette Concepción Cristina Cynthia Daniela
+        Danielle Deborah Debra Denise Diana Diane Donna Dorothy Edith Eileen Elaine Eleanor Elena Elisa Elisabeth Elizabeth Ella Ellen
+        Emilia Emily Emma Erica Erika Esther Eva Evelyn Fatima Federica Fiona Florence Franziska Françoise Frida Gabriela Gabriele Geneviève
+        Georgia Gertrud Gisela Giulia Gloria Greta Gudrun Hannah Heather Heidi Heike Helen Helena Helga Hélène Ingrid Irene Irma Isabel
+        Isabella Isabelle Jacqueline Jana Jane Janet Janice Jasmin Jasmine Jeanne Jennifer Jessica Joan Joanna Johanna Josephine Joyce Juana
+        Judith Judy Julia Juliana Julie Juliette Karen Karin Katarzyna Kate Katharina Katherine Kathleen Kathryn Katja Katrin Kayla Kelly
+        Kerstin Kim Kimberly Kristin Laura Lauren Leila Lena Leonie Leticia Linda Lisa Lola Louise Lucia Lucie Lucy Lucía Luisa Lydia Léa
+        Madeleine Madison Magdalena Manon Manuela Margaret Margarita Margherita Maria Marianne Marie Marina Marion Marta Martha Martina Mary
+        María Mathilde Małgorzata Megan Melanie Melissa Mercedes Mia Michelle Monica Monika Monique Mónica Nadia Nadine Nancy Natalia
+        Natalie Nathalie Nicole Nina Nora Odile Olga Olivia Pamela Patricia Paula Pauline Petra Pilar Priya Rachel Raquel Rebecca Renate
+        Rita Roberta Rosa Rosalie Rosario Ruth Sabine Sabrina Samantha Sandra Sara Sarah Sharon Shirley Silvia Simone Sofia Sofía Sonia
+        Sonja Sophia Sophie Stefanie Stephanie Susan Susana Susanne Suzanne Sylvia Sylvie Tamara Tanja Tatiana Teresa Theresa Tiffany Ulrike
+        Ursula Ute Valentina Valerie Vanessa Vera Veronica Verónica Victoria Virginia Virginie Viviane Wendy Yolanda Yvonne Zoe Zoé""".split(),
+    ("latin", "m"): """
+        Aaron Adam Adrian Ahmed Alain Alan Albert Alberto Alejandro Alessandro Alex Alexander Alexandre Alfred Alfredo Ali Allan Anders
+        Andreas Andrew Andrzej André Andrés Anthony Antoine Anton Antonio Armando Arnaud Arthur Arturo Axel Benjamin Benoît Bernard Bernd
+        Bernhard Björn Brandon Brian Bruce Bruno Bryan Carl Carlos Charles Christian Christoph Christophe Christopher Clemens Craig Curtis
+        Cédric César Damien Daniel Daniele Dario David Denis Dennis Derek Didier Diego Dieter Dirk Dominik Donald Douglas Dylan Eduardo
+        Edward Edwin Emil Emilio Emmanuel Enrique Eric Erik Ernest Ernesto Ernst Ethan Eugene Fabian Fabien Fabio Federico Felipe Felix
+        Ferdinand Fernando Filip Florian Francesco Francis Francisco Franck Franz François Frederick Friedrich Frédéric Gabriel Gary Gaël
+        Geoffrey Georg George Georges Gerald Gerardo Gerhard Gilles Giorgio Giovanni Giuseppe Gonzalo Gordon Graham Gregory Guillaume
+        Guillermo Gustav Gustavo Guy Günter Günther Hans Harald Harold Harry Hassan Hector Heinrich Heinz Helmut Henri Henrik Henry Herbert
+        Hermann Horst Howard Hubert Hugo Ian Ibrahim Ignacio Igor Isaac Ivan Iván Jacob Jacques Jaime Jakob James Jan Jason Javier Jean Jeff
+        Jeffrey Jens Jeremy Jerry Jesse Jesús Jim Joachim Joaquín Joe Joel Johan Johann Johannes John Jonas Jonathan Jordan Jorge Jose
+        Joseph Joshua José Juan Jules Julian Julien Julio Justin Jérôme Jörg Jürgen Kai Karl Keith Kenneth Kevin Klaus Krzysztof Kurt Kyle
+        Lars Laurent Lawrence Leonard Leonardo Liam Logan Lorenzo Louis Luca Lucas Ludwig Luigi Luis Lukas Luke Léo Marc Marcel Marcin Marco
+        Marcos Marcus Mario Markus Martin Mateo Mathieu Matteo Matthew Matthias Maurice Mauricio Max Maxime Maximilian Michael Michał Michel
+        Miguel Mike Mohamed Mohammed Moritz Muhammad Nathan Nicholas Nicolas Nicolás Niels Nils Noah Norbert Olaf Oliver Olivier Omar Oscar
+        Otto Pablo Paolo Pascal Patrick Paul Pedro Peter Philip Philipp Philippe Phillip Pierre Pietro Piotr Rafael Rainer Rajesh Ralf Ralph
+        Ramón Raphaël Raymond Raúl René Ricardo Riccardo Richard Robert Roberto Rodrigo Roger Roland Rolf Roman Ronald Rubén Rudolf Russell
+        Ryan Rémi Salvador Samuel Santiago Scott Sean Sebastian Sebastián Sergio Simon Stefan Stefano Stephen Steve Steven Stuart Stéphane
+        Sven Sébastien Terry Thierry Thomas Thorsten Tim Timothy Tobias Todd Tom Tomasz Tomás Travis Tyler Udo Ulrich Uwe Valentin Vicente
+        Victor Vincent Vincenzo Vladimir Walter Wayne Werner Wilhelm William Wolfgang Xavier Yann Yannick Yusuf Yves Zachary Álvaro Ángel
+        Édouard Étienne Óscar""".split(),
+    ("cyrillic", "f"): """
+        Александра Алина Алла Анастасия Анна Валентина Валерия Варвара Вера Вероника Виктория Галина Дарья Ева Евгения Екатерина Елена
+        Елизавета Жанна Зинаида Зоя Инна Ирина Карина Кира Кристина Ксения Лариса Лидия Людмила Маргарита Марина Мария Милана Надежда
+        Наталия Наталья Нина Оксана Олеся Ольга Полина Раиса Светлана София Софья Таисия Тамара Татьяна Ульяна Юлия Яна""".split(),
+    ("cyrillic", "m"): """
+        Александр Алексей Анатолий Андрей Антон Аркадий Арсений Артур Артём Богдан Борис Вадим Валентин Валерий Василий Виктор Виталий
+        Владимир Владислав Вячеслав Геннадий Георгий Глеб Григорий Даниил Денис Дмитрий Евгений Егор Иван Игорь Илья Кирилл Константин Лев
+        Леонид Максим Марк Матвей Михаил Никита Николай Олег Павел Пётр Роман Руслан Семён Сергей Станислав Степан Тимофей Тимур Фёдор
+        Эдуард Юрий Яков Ярослав""".split(),
+    ("greek", "f"): """
+        Άννα Όλγα Αγγελική Αθηνά Αικατερίνη Αλεξάνδρα Αναστασία Βασιλική Γεωργία Δέσποινα Δήμητρα Ειρήνη Ελένη Ελευθερία Ευαγγελία Ευγενία
+        Ζωή Ιωάννα Κατερίνα Κωνσταντίνα Μαρία Μαρίνα Νίκη Παναγιώτα Παρασκευή Σοφία Σταυρούλα Χριστίνα""".split(),
+    ("greek", "m"): """
+        Αθανάσιος Αλέξανδρος Ανδρέας Αντώνης Απόστολος Βασίλης Γεώργιος Γιάννης Γιώργος Δημήτρης Δημήτριος Ευάγγελος Ηλίας Θανάσης Θωμάς
+        Ιωάννης Κωνσταντίνος Κώστας Μανώλης Μιχάλης Νίκος Νικόλαος Πέτρος Παναγιώτης Παύλος Σπύρος Στέλιος Σταύρος Χρήστος""".split(),
 }
 GENDER = {name: key for key, names in FIRST_NAMES.items() for name in names}
 
 #: Titles that come before a surname, or before a first name and a surname.
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Don|Doña|Господин|Госпожа|Κύριος|Κυρία"
-NAME = r"[^\W\d_a-zа-яα-ω][^\W\d_]+(?:[-'’][^\W\d_]+)*"
+LOWER = "".join(c for c in map(chr, range(0x530)) if c.islower() and c.isalpha())
+NAME = rf"[^\W\d_{LOWER}][^\W\d_]+(?:[-'’](?!s\b)[^\W\d_]+)*"
 
 #: Secrets that start with fixed characters, by kind.  They may hold no digit at all, so they are looked for in the whole text.
 PREFIXED = [(prefix, kind, re.compile(pattern)) for kind, prefixes, pattern in [
@@ -58,7 +110,9 @@ SIGN, AROUND = re.compile("[0-9@]"), 48
 #: A value after one of these words and an equals sign or colon is a secret, whatever it looks like.
 ASSIGNMENT, SECRET_WORD = re.compile("[=:]"), re.compile(r"(?i)(?:token|secret|password|passwd|pwd|api[_ -]?key)[\"']?\s*\Z")
 ASSIGNED = re.compile(r"\s*[\"']?([^\s\"',;]{6,})")
-PERSON = re.compile(rf"\b(?:(?:{TITLES})\b\.? ?(?P<titled>{NAME}(?: {NAME})?)|(?P<named>(?:{'|'.join(GENDER)}) {NAME}))")
+TITLED = re.compile(rf"\b(?:{TITLES})\b\.? ?({NAME}(?: {NAME})?)")
+#: Capitalised words and initials in a row: a person from the first listed first name on.
+CAPITALISED = re.compile(rf"\b{NAME}(?: (?:{NAME}|[^\W\d_]\.))+")
 
 #: Sets of characters that are permuted among themselves.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ",
@@ -106,10 +160,16 @@ def public(address: str) -> bool | None:
         return None
 
 
+@functools.cache
+def successors(key: bytes) -> dict[str, str]:
+    """The next name after each first name, in a keyed order of its list; the first one after the last."""
+    orders = [sorted(names, key=lambda n: hashlib.blake2b(n.encode(), key=key).digest()) for names in FIRST_NAMES.values()]
+    return {name: after for names in orders for name, after in zip(names, names[1:] + names[:1])}
+
+
 def first_name(name: str, key: bytes) -> str:
-    """A listed name of the same gender and alphabet: the list, in a keyed order, moved on by one."""
-    names = sorted(FIRST_NAMES[GENDER[name]], key=lambda n: hashlib.blake2b(n.encode(), key=key).digest())
-    return names[(names.index(name) + 1) % len(names)]
+    """A listed name of the same gender and alphabet."""
+    return successors(key)[name]
 
 
 def surrogate(kind: str, value: str, key: bytes) -> str:
@@ -164,6 +224,31 @@ def prefixed(text: str) -> Iterator[tuple[int, int, str]]:
             at = text.find(prefix, m.end() if m else at + 1)
 
 
+def people(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and kind of each person, and of each further mention of their surnames."""
+    found = [m.span(1) for m in TITLED.finditer(text)]
+    for m in CAPITALISED.finditer(text):
+        words, at, i = m[0].split(" "), m.start(), 0
+        while i < len(words) - 1:
+            last = i
+            if not GENDER.keys().isdisjoint(re.split("[-'’]", words[i])):
+                last += 1
+                while last < len(words) - 1 and (words[last] in GENDER or words[last].endswith(".")):
+                    last += 1
+            size = len(" ".join(words[i:last + 1]))
+            if last > i and not words[last].endswith("."):
+                found.append((at, at + size))
+            at, i = at + size + 1, last + 1
+    for surname in {text[a:b].rpartition(" ")[2] for a, b in found}:
+        at = text.find(surname)
+        while at >= 0:
+            end = at + len(surname)
+            if not text[at - 1:at].isalnum() and not text[end:end + 1].isalnum():
+                found.append((at, end))
+            at = text.find(surname, end)
+    return ((a, b, "person") for a, b in found)
+
+
 def find(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each entity, in order and without overlaps."""
     found = [*prefixed(text)]
@@ -171,7 +256,7 @@ def find(text: str) -> list[tuple[int, int, str]]:
     for sign in ASSIGNMENT.finditer(text):
         if SECRET_WORD.search(text[max(0, sign.start() - 16):sign.start()]) and (m := ASSIGNED.match(text, sign.end())):
             found.append((*m.span(1), "secret"))
-    found += [(*m.span(m.lastgroup), "person") for m in PERSON.finditer(text)]
+    found += people(text)
     out: list[tuple[int, int, str]] = []
     for start, end, kind in sorted(found, key=lambda e: (e[0], -e[1])):
         if not out or start >= out[-1][1]:
