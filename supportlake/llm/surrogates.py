@@ -181,8 +181,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         # made-up domains end in a name that can't be registered
         return permute(local, key) + "@" + (permute(domain[:kept.start()], key) + kept[0] if kept else permute(domain, key) + ".example")
     if kind == "card":
-        right = checksum_holds(value)
-        return value[0] + until(lambda v: checksum_holds(value[0] + v) == right, value[1:], lambda v: permute(v, key))
+        return value[0] + until(lambda v: checksum_holds(value[0] + v), value[1:], lambda v: permute(v, key))
     if kind == "ip":
         return until(lambda v: public(v) == public(value), value, lambda v: permute(v, key))
     if kind == "phone":
@@ -213,6 +212,15 @@ def searched(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def marked(text: str, start: int, end: int) -> Iterator[re.Match]:
+    """Matches in a stretch of text; a number in a card's form whose checksum fails is no card, and may hold something else."""
+    while m := MARKED.search(text, start, end):
+        real = m.lastgroup != "card" or checksum_holds(m[0])
+        start = m.end() if real else m.start() + 1
+        if real:
+            yield m
+
+
 def prefixed(text: str) -> Iterator[tuple[int, int, str]]:
     """Start, end and kind of each secret that starts with fixed characters."""
     for prefix, kind, pattern in PREFIXED:
@@ -252,7 +260,7 @@ def people(text: str) -> Iterator[tuple[int, int, str]]:
 def find(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each entity, in order and without overlaps."""
     found = [*prefixed(text)]
-    found += [(*m.span(), m.lastgroup) for start, end in searched(text) for m in MARKED.finditer(text, start, end)]
+    found += [(*m.span(), m.lastgroup) for start, end in searched(text) for m in marked(text, start, end)]
     for sign in ASSIGNMENT.finditer(text):
         if SECRET_WORD.search(text[max(0, sign.start() - 16):sign.start()]) and (m := ASSIGNED.match(text, sign.end())):
             found.append((*m.span(1), "secret"))
