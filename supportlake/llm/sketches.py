@@ -1,7 +1,8 @@
 """Document fingerprints that compare documents of very different lengths.
 
-A sketch keeps every shingle hash below a fixed fraction of the hash range.  Sketches of parts merge by union, and the shares of common
-hashes estimate how much of one document another contains, however much longer it is.
+A sketch keeps every shingle hash below a fixed fraction of the hash range, and at least a fixed number of the lowest ones, so short texts are kept whole
+or nearly so.  Sketches of parts merge by union, and the shares of common hashes estimate how much of one document another contains, however much longer it
+is.  Only the part of the range that both sketches cover is compared: beside a long text, that leaves a short one few hashes and the estimate rough.
 """
 
 from __future__ import annotations
@@ -9,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Sketches keep the hashes below this one, an eighth of the range, and at least so many of the lowest.
+BOUND, LEAST = -(1 << 63) + (1 << 61), 64
 
-def sketch(text: Column, words: int = 5, keep: float = 1 / 8) -> Column:
-    """The text's distinct shingle hashes in the lowest ``keep`` of the range, in order; its least hash if none is that low.
+
+def sketch(text: Column, words: int = 5) -> Column:
+    """The text's distinct shingle hashes below ``BOUND``, in order; its ``LEAST`` lowest ones, or all, if fewer are that low.
 
     A shingle is ``words`` words in a row; a text with fewer is one shingle, and one without words has an empty sketch.  Of the union of two
     sketches, the same rule keeps the sketch of both texts together.
@@ -19,9 +23,8 @@ def sketch(text: Column, words: int = 5, keep: float = 1 / 8) -> Column:
     found = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
     last = lambda w: F.greatest(F.size(w) - words, F.lit(0))
     hashes = lambda w: F.transform(F.sequence(F.lit(0), last(w)), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(words))))
-    low = F.lit(-(1 << 63) + int((1 << 64) * keep))
-    lowest = lambda h: F.when(F.array_min(h) < low, F.filter(h, lambda x: x < low)).otherwise(F.array(F.array_min(h)))
-    kept = lambda w: once(hashes(w), lambda h: F.array_sort(F.array_distinct(lowest(h))))
+    lowest = lambda h: once(F.filter(h, lambda x: x < BOUND), lambda low: F.when(F.size(low) >= LEAST, low).otherwise(F.slice(h, 1, LEAST)))
+    kept = lambda w: once(F.array_sort(F.array_distinct(hashes(w))), lowest)
     return once(found, lambda w: F.when(F.size(w) > 0, kept(w)).otherwise(F.array().cast("array<bigint>")))
 
 
@@ -31,9 +34,17 @@ def once(value: Column, use) -> Column:
 
 
 def containment(a: Column, b: Column) -> Column:
-    """The estimated share of the smaller document's shingles that the other has; 1 for two empty sketches, 0 for one."""
-    least = F.least(F.size(a), F.size(b))
-    return F.when(least > 0, F.size(F.array_intersect(a, b)) / least).otherwise((F.size(a) == F.size(b)).cast("double"))
+    """The estimated share of the smaller document's shingles that the other has; 1 for two empty sketches, 0 for one.
+
+    It is also 0 if one document has no hash in the range that both sketches cover.
+    """
+    top = lambda s: F.when(F.size(s) > LEAST, F.lit(BOUND - 1)).when(F.size(s) == LEAST, F.element_at(s, -1)).otherwise(F.lit((1 << 63) - 1))
+    within = lambda p, end: F.struct(F.filter(p["a"], lambda x: x <= end).alias("a"), F.filter(p["b"], lambda x: x <= end).alias("b"))
+    covered = lambda p: once(F.least(top(p["a"]), top(p["b"])), lambda end: within(p, end))
+    least = lambda p: F.least(F.size(p["a"]), F.size(p["b"]))
+    share = lambda p: F.when(least(p) > 0, F.size(F.array_intersect(p["a"], p["b"])) / least(p)).otherwise(F.lit(0.0))
+    empty = lambda p: F.greatest(F.size(p["a"]), F.size(p["b"])) == 0
+    return once(F.struct(a.alias("a"), b.alias("b")), lambda p: F.when(empty(p), F.lit(1.0)).otherwise(once(covered(p), share)))
 
 
 def as_text(hashes: Column) -> Column:
