@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlake.llm import bpe, line_dedup, neighbours, packing, quality, shards, simhash, sketches, surrogates
+from supportlake.llm import bpe, exact_search, line_dedup, neighbours, packing, quality, shards, simhash, sketches, surrogates
 from supportlake.llm.url_templates import Rule, judge
 from supportlake.session import checkpoint_root
 
@@ -119,6 +119,14 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return neighbours.search(table(spark, source_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, 20, stored)
 
 
+def best_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 best other embeddings, by exact inner product of components in whole 256ths, of each one whose id is divisible by 50."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    rows = table(spark, source_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(F.forall("embedding", finite))
+    whole = rows.withColumn("embedding", F.transform("embedding", lambda x: F.floor(256 * x)))
+    return exact_search.search(whole, "vec_id", "embedding", F.col("vec_id") % 50 == 0, 5, stored)
+
+
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents without the lines that repeat or nearly repeat an earlier line."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
