@@ -46,10 +46,16 @@ class WordIds(dict):
         words = [WORDS.findall(t if "Σ" in t or "<|" in t else t.lower()) for t in texts]
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        new = list({w for ws in words for w in ws if w not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, ws)) for ws in words]
+        # each word is looked up once, as that takes most of the time
+        found = [[*map(self.get, ws)] for ws in words]
+        gaps = [[i for i, ids in enumerate(known) if ids is None] for known in found]
+        new = list({ws[i] for ws, places in zip(words, gaps) for i in places})
+        for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[word] = np.array(made.ids, "<u4").tobytes()
+        for ws, known, places in zip(words, found, gaps):
+            for i in places:
+                known[i] = self[ws[i]]
+        return [b"".join(known) for known in found]
 
 
 @functools.lru_cache(maxsize=2)
