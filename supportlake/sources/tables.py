@@ -119,6 +119,10 @@ class RawTables:
         return earlier
 
 
+#: The column of a version that lists the folders of its partitions.
+PARTITION = "_partition_folder"
+
+
 class TableStore:
     """Parquet tables under ``root/<layer>/<name>``, each write in a version folder of its own.
 
@@ -127,6 +131,10 @@ class TableStore:
     was, and a DataFrame read earlier stays readable after the table is
     written again.  Old versions are never removed here; expire them with the
     storage's own rules, once no job reads them.
+
+    A version of a partitioned table lists the folders of its partitions.  A
+    partial write adds folders for the partitions it replaces and a version
+    that lists them with the untouched ones of the version before.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -144,9 +152,7 @@ class TableStore:
 
     def versions(self, layer: str, name: str) -> list[str]:
         """The folders of all complete versions; ``name`` may be a pattern."""
-        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/v*/_SUCCESS")
-        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks) or []
-        return sorted(f.getPath().getParent().toString() for f in found)
+        return [mark.rsplit("/", 1)[0] for mark in self._folders(f"{self.path(layer, name)}/v*/_SUCCESS")]
 
     def live(self, layer: str, name: str) -> str | None:
         """The folder of the latest complete version, if there is one."""
@@ -170,22 +176,46 @@ class TableStore:
               partition_by: Sequence[str] | None = None, dynamic: bool = False,
               read_back: bool = True) -> DataFrame | None:
         """Store ``df`` as a new version and return it as stored.  ``dynamic``
-        replaces only the partitions that ``df`` has, and ``mode="append"``
-        adds to the table: both change the live version."""
-        live = self.live(layer, name) if dynamic or mode == "append" else None
+        replaces only the partitions that ``df`` has; ``mode="append"`` adds to
+        the live version."""
+        live = self.live(layer, name) if mode == "append" else None
         folder = live or f"{self.path(layer, name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode(mode)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if dynamic and live:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder)
+            self._write_partitions(df, layer, name, folder, partition_by, keep=dynamic)
+        else:
+            df.write.mode(mode).parquet(folder)
         if not read_back:
             return None
-        return self.spark.read.schema(nullable(df.schema)).parquet(folder).select(*df.columns)
+        return self._open(folder, nullable(df.schema)).select(*df.columns)
+
+    def _write_partitions(self, df: DataFrame, layer: str, name: str, folder: str, partition_by: Sequence[str], keep: bool) -> None:
+        """Write the partitions of ``df`` beside the versions, then the version that lists them."""
+        data = f"{self.path(layer, name)}/partitions-{uuid.uuid4().hex}"
+        # the files keep all columns, so a version can name folders of several writes
+        copies = {f"_by_{c}": F.col(c) for c in partition_by}
+        df.withColumns(copies).write.partitionBy(*copies).parquet(data)
+        found = self._folders(f"{data}/{'/'.join(f'{c}=*' for c in copies)}")
+        old = self.live(layer, name) if keep else None
+        new = {path.split("/partitions-")[1].split("/", 1)[1] for path in found}
+        if old and self.spark.read.parquet(old).columns == [PARTITION]:
+            listed = [row[PARTITION] for row in self.spark.read.parquet(old).collect()]
+            found += [path for path in listed if path.split("/partitions-")[1].split("/", 1)[1] not in new]
+        listing = self.spark.createDataFrame([(path,) for path in found], f"{PARTITION} string") if found else df.limit(0)
+        listing.coalesce(1).write.parquet(folder)
+
+    def _folders(self, pattern: str) -> list[str]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
+        return sorted(f.getPath().toString() for f in found)
+
+    def _open(self, folder: str, schema: T.StructType | None = None) -> DataFrame:
+        """The rows of a version, which holds them itself or lists folders."""
+        df = self.spark.read.parquet(folder)
+        read = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return read.parquet(*[row[PARTITION] for row in df.collect()]) if df.columns == [PARTITION] else read.parquet(folder)
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.live(layer, name) or self.path(layer, name))
+        df = self._open(self.live(layer, name) or self.path(layer, name))
         return conform(df, schema) if schema is not None else df
 
     def exists(self, layer: str, name: str) -> bool:

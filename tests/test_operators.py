@@ -104,3 +104,14 @@ def test_history_extended_by_a_load_equals_full_history(spark, sf001):
         full = build(table)
         rows = lambda df: sorted(map(tuple, df.select(*full.columns).collect()), key=str)
         assert rows(extended) == rows(full)
+
+
+def test_history_keeps_closed_periods_when_row_numbers_start_again(spark):
+    # Made-up roster rows: each load numbers its rows from 1.
+    rows = [("A", "Tier 1", True, "Remote", 1, 1), ("A", "Tier 2", True, "Remote", 2, 1), ("A", "Tier 3", True, "Remote", 3, 1)]
+    agents = spark.createDataFrame(rows, "agent_id string, team_name string, active_flag boolean, location string, batch_id int, row_seq long")
+    grown = history.agent_roster_history(agents.where("batch_id = 1"))
+    for load in (2, 3):
+        grown = history.extend_agent_history(grown, agents.where(F.col("batch_id") == load))
+    full = history.agent_roster_history(agents)
+    assert sorted(map(tuple, grown.select(*full.columns).collect()), key=str) == sorted(map(tuple, full.collect()), key=str)

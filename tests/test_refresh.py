@@ -103,3 +103,23 @@ def test_backfilled_runs_stay_as_published(spark, run_dir, sf0001):
     as_of = str(RawTables(spark, sf0001).tickets.where("batch_id = 5").selectExpr("max(ingestion_ts)").first()[0])
     last = jobs.model(spark, sf0001, as_of).fct_support_daily
     assert {d: published[5, d] for _, d in published if (5, d) in published} == {r.support_date: tuple(r[c] for c in counts) for r in last.collect()}
+
+
+def test_partial_writes_leave_earlier_readers_intact(spark, run_dir):
+    store = TableStore(spark, f"{run_dir}/partial-writes")
+    frame = lambda rows: spark.createDataFrame(rows, "load int, value string")
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    first = store.write(frame([(1, "a"), (2, "b"), (None, "c")]), "state", "parts", partition_by=["load"])
+    second = store.write(frame([(2, "new"), (3, "d")]), "state", "parts", partition_by=["load"], dynamic=True)
+    assert rows(first) == [(1, "a"), (2, "b"), (None, "c")]
+    assert rows(second) == rows(store.read("state", "parts")) == [(1, "a"), (2, "new"), (3, "d"), (None, "c")]
+
+    @F.udf("string")
+    def fail(value):
+        raise ValueError(value)
+
+    with pytest.raises(Exception, match="ValueError"):  # a write that stops midway changes nothing
+        store.write(frame([(1, "x")]).withColumn("value", fail("value")), "state", "parts", partition_by=["load"], dynamic=True)
+    assert rows(store.read("state", "parts")) == rows(second)
+    store.write(frame([]), "state", "parts", partition_by=["load"], dynamic=True)
+    assert rows(store.read("state", "parts")) == rows(second)
