@@ -362,9 +362,9 @@ def ticket_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFr
 # ---------------------------------------------------------------- history
 
 def ticket_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ticket periods across loads, stored as a history table."""
-    periods = history.ticket_version_history(RawTables(spark, source_dir).tickets)
-    return _store(spark, source_dir).write(periods, "history", "ticket_version_history")
+    """Ticket periods across loads, stored as a history table that later loads extend."""
+    return history.stored_history(_store(spark, source_dir), "ticket_periods", RawTables(spark, source_dir).tickets,
+                                  history.ticket_version_history, history.extend_ticket_history)
 
 
 def status_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -380,9 +380,9 @@ def agent_handoff_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def agent_roster_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Agent periods across roster loads, stored as a history table."""
-    periods = history.agent_roster_history(RawTables(spark, source_dir).agents)
-    return _store(spark, source_dir).write(periods, "history", "agent_roster_history")
+    """Agent periods across roster loads, stored as a history table that later loads extend."""
+    return history.stored_history(_store(spark, source_dir), "agent_periods", RawTables(spark, source_dir).agents,
+                                  history.agent_roster_history, history.extend_agent_history)
 
 
 def agent_handoff_paths(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from supportlake.operators.dedup import keep_last
 from supportlake.operators.graph import connected_components
 from supportlake.operators.percentiles import nearest_rank
 from supportlake.plans import history
-from supportlake.sources.tables import RawTables
+from supportlake.sources.tables import RawTables, TableStore
 
 
 def test_keep_last_is_idempotent_and_partition_independent(spark, sf001):
@@ -115,3 +115,24 @@ def test_history_keeps_closed_periods_when_row_numbers_start_again(spark):
         grown = history.extend_agent_history(grown, agents.where(F.col("batch_id") == load))
     full = history.agent_roster_history(agents)
     assert sorted(map(tuple, grown.select(*full.columns).collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+
+
+def test_stored_history_grows_by_load(spark, run_dir, sf0001):
+    store = TableStore(spark, f"{run_dir}/history")
+    agents = RawTables(spark, sf0001).agents
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    built = []
+
+    def build(raw):
+        built.append(1)
+        return history.agent_roster_history(raw)
+
+    for through in (2, 5, 5):
+        loads = agents.where(F.col("batch_id") <= through)
+        grown = history.stored_history(store, "agents", loads, build, history.extend_agent_history)
+        full = history.agent_roster_history(loads)
+        assert rows(grown.select(*full.columns)) == rows(full)
+    assert len(built) == 1
+    changed = agents.where("batch_id > 1")  # an earlier load is gone: built anew
+    assert rows(history.stored_history(store, "agents", changed, build, history.extend_agent_history)) == rows(history.agent_roster_history(changed))
+    assert len(built) == 2
