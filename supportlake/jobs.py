@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlake import schemas
+from supportlake.functions import ntz_literal
 from supportlake.plans import (
     backlog,
+    breach_forecast,
     distributions,
     history,
     marts,
@@ -565,3 +567,19 @@ def agent_workload_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """How evenly each team's open tickets are spread over its agents per day."""
     m = model(spark, source_dir)
     return service.agent_workload_balance(backlog.agent_backlog_daily(m.fact_tickets, m.dim_calendar), m.dim_agents)
+
+
+def sla_breach_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SLA breaches to expect in the seven days from now, and the same forecast from two weeks ago beside what happened.
+
+    Each forecast is fitted on what was known at its time; the fitted shares are stored with that time.
+    """
+    store = _store(spark, source_dir)
+    fact = store.write(model(spark, source_dir).fact_tickets, "mart", "_forecast_fact")
+    forecasts = []
+    for at, past in (("2025-11-01 00:00:00", False), ("2025-10-18 00:00:00", True)):
+        fitted = distributions.resolution_survival(breach_forecast.known_at(fact, at), at).withColumn("trained_at", ntz_literal(at))
+        shares = store.write(fitted, "models", f"resolution_survival_{at[:10]}")
+        rows = breach_forecast.breach_forecast(fact, shares, at)
+        forecasts.append(rows if past else rows.withColumn("actual_breaches", F.lit(None).cast("long")))
+    return forecasts[0].unionByName(forecasts[1])
