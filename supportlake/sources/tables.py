@@ -177,29 +177,30 @@ class TableStore:
               read_back: bool = True) -> DataFrame | None:
         """Store ``df`` as a new version and return it as stored.  ``dynamic``
         replaces only the partitions that ``df`` has; ``mode="append"`` adds to
-        the live version."""
-        live = self.live(layer, name) if mode == "append" else None
+        the live version, or makes one with more folders if the table is
+        partitioned."""
+        live = self.live(layer, name) if mode == "append" and not partition_by else None
         folder = live or f"{self.path(layer, name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         if partition_by:
-            self._write_partitions(df, layer, name, folder, partition_by, keep=dynamic)
+            self._write_partitions(df, layer, name, folder, partition_by, dynamic, mode == "append")
         else:
             df.write.mode(mode).parquet(folder)
         if not read_back:
             return None
         return self._open(folder, nullable(df.schema)).select(*df.columns)
 
-    def _write_partitions(self, df: DataFrame, layer: str, name: str, folder: str, partition_by: Sequence[str], keep: bool) -> None:
+    def _write_partitions(self, df: DataFrame, layer: str, name: str, folder: str, partition_by: Sequence[str], replace: bool, add: bool) -> None:
         """Write the partitions of ``df`` beside the versions, then the version that lists them."""
         data = f"{self.path(layer, name)}/partitions-{uuid.uuid4().hex}"
         # the files keep all columns, so a version can name folders of several writes
         copies = {f"_by_{c}": F.col(c) for c in partition_by}
         df.withColumns(copies).write.partitionBy(*copies).parquet(data)
         found = self._folders(f"{data}/{'/'.join(f'{c}=*' for c in copies)}")
-        old = self.live(layer, name) if keep else None
+        old = self.live(layer, name) if replace or add else None
         new = {path.split("/partitions-")[1].split("/", 1)[1] for path in found}
         if old and self.spark.read.parquet(old).columns == [PARTITION]:
             listed = [row[PARTITION] for row in self.spark.read.parquet(old).collect()]
-            found += [path for path in listed if path.split("/partitions-")[1].split("/", 1)[1] not in new]
+            found += [path for path in listed if add or path.split("/partitions-")[1].split("/", 1)[1] not in new]
         listing = self.spark.createDataFrame([(path,) for path in found], f"{PARTITION} string") if found else df.limit(0)
         listing.coalesce(1).write.parquet(folder)
 
