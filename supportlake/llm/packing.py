@@ -29,6 +29,7 @@ ROWS_PER_BUCKET = 100_000
 #: A run of Latin letters that ends before white space or an ASCII character of another kind, or else all up to the next white
 #: space.  No token crosses the border of such a piece.  The split pattern doesn't count U+001C to U+001F as white space.
 WORDS = re.compile(r"[a-zß-öø-ÿ]+(?=[\s!-@\[-`{-~]|\Z)|[\S\x1c-\x1f]+")
+LETTERS = re.compile("[a-zß-öø-ÿ]+")
 
 
 class WordIds(dict):
@@ -40,6 +41,26 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        #: Whether a token ends a word, by its id.
+        self.last = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words.
+
+        Words of letters are encoded many at a time and told apart by the tokens that end a word; that takes half the time.
+        """
+        plain = [*filter(LETTERS.fullmatch, words)]
+        rows = [" ".join(plain[i:i + 200]) for i in range(0, len(plain), 200)]
+        ids = np.array([i for made in self.tokenizer.encode_batch_fast(rows, add_special_tokens=False) for i in made.ids], "<u4")
+        ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+        if len(ends) == len(plain):
+            data = ids.tobytes()
+            self.update(zip(plain, [data[a:b] for a, b in zip([0, *ends], ends)]))
+            words = [w for w in words if w not in self]
+        for word, made in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self[word] = np.array(made.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # special tokens are lower case only, and the vocabulary turns every capital sigma into the same letter
@@ -49,9 +70,7 @@ class WordIds(dict):
         # each word is looked up once, as that takes most of the time
         found = [[*map(self.get, ws)] for ws in words]
         gaps = [[i for i, ids in enumerate(known) if ids is None] for known in found]
-        new = list({ws[i] for ws, places in zip(words, gaps) for i in places})
-        for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(made.ids, "<u4").tobytes()
+        self.learn(list({ws[i] for ws, places in zip(words, gaps) for i in places}))
         for ws, known, places in zip(words, found, gaps):
             for i in places:
                 known[i] = self[ws[i]]
