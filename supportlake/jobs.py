@@ -510,9 +510,11 @@ def stream_hourly_channel_volume(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def stream_survey_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    store, checkpoint = _stream_store(spark, source_dir, "survey_landing")
+    """Land survey responses in the raw survey table as they are fetched, as
+    parts of load 6; the next refresh of the landed loads reads them."""
+    store = _store(spark, source_dir)
     stream = streams.table_stream(spark, source_dir, schemas.SURVEY_PAYLOADS, "survey_payloads.parquet")
-    return streams.survey_landing_stream(stream, store, checkpoint, NEW_LOAD, LANDING_TS)
+    return streams.survey_landing_stream(stream, store, store.path("checkpoint", "survey_landing"), NEW_LOAD, LANDING_TS)
 
 
 # ---------------------------------------------------------------- models

@@ -97,14 +97,14 @@ def response_time_summary(fact: DataFrame) -> DataFrame:
 
 def csat_breakdown(fact: DataFrame) -> DataFrame:
     """Rated tickets per sentiment, their share of all rated tickets and the
-    mean rating.  The total is a scalar aggregate, so no rows gather in one
-    partition."""
+    mean rating.  The total is summed over the sentiments' few rows, so the
+    fact is read once."""
     rated = fact.where(F.col("customer_rating").isNotNull())
     per = rated.groupBy("feedback_sentiment").agg(
         F.count(F.lit(1)).alias("rated_tickets"),
         F.avg("customer_rating").alias("avg_rating"),
     )
-    total = rated.select(F.count(F.lit(1))).scalar()
+    total = F.sum("rated_tickets").over(Window.partitionBy(F.lit(0)))
     return per.select("feedback_sentiment", "rated_tickets",
                       _share(F.col("rated_tickets"), total).alias("share"), "avg_rating")
 
@@ -112,12 +112,13 @@ def csat_breakdown(fact: DataFrame) -> DataFrame:
 def channel_issue_distribution(fact: DataFrame) -> DataFrame:
     """Ticket rows by channel and issue type, by each alone, and overall,
     with their share of all rows.  Values are used as stored; the grouping
-    level tells an ungrouped column from a NULL value."""
+    level tells an ungrouped column from a NULL value, and the cube's own
+    total row gives the total."""
     cube = fact.cube("channel", "issue_type").agg(
         F.count(F.lit(1)).alias("tickets"), F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "by_channel_issue").when(F.col("_gid") == 1, "by_channel")
              .when(F.col("_gid") == 2, "by_issue").otherwise("total"))
-    total = fact.select(F.count(F.lit(1))).scalar()
+    total = F.max(F.when(F.col("_gid") == 3, F.col("tickets"))).over(Window.partitionBy(F.lit(0)))
     return cube.select(level.alias("grouping_level"), "channel", "issue_type", "tickets",
                        _share(F.col("tickets"), total).alias("share"))
 

@@ -158,19 +158,29 @@ class TableStore:
         """The folder of the latest complete version, if there is one."""
         return max(self.versions(layer, name), default=None)
 
-    def write_load(self, df: DataFrame, layer: str, name: str, load: int) -> DataFrame:
+    def write_load(self, df: DataFrame, layer: str, name: str, load: int, part: int | None = None) -> DataFrame:
         """Store ``df`` as one load of a table that grows by loads and return
         it as stored.  The same load again takes the place of its earlier
-        rows; other loads stay."""
-        return self.write(df, layer, f"{name}/load-{load}")
-
-    def read_loads(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
-        """All loads of a table that grows by loads, in their latest versions;
-        no rows when none was stored."""
-        latest = {folder.rsplit("/", 1)[0]: folder for folder in self.versions(layer, f"{name}/load-*")}
-        if not latest:
+        rows; other loads stay.
+
+        A stream stores its load in parts, numbered from 0.  A part written
+        again replaces itself, and part 0, like a whole load, starts the load
+        anew."""
+        return self.write(df, layer, f"{name}/load-{load}" + ("" if part is None else f".part-{part}"))
+
+    def read_loads(self, layer: str, name: str, schema: T.StructType, load: int | None = None) -> DataFrame:
+        """All loads of a table that grows by loads, or one of them, in their
+        latest versions; no rows when none was stored."""
+        latest: dict[str, dict[str, str]] = {}
+        for folder in sorted(self.versions(layer, f"{name}/load-*"), key=lambda f: f.rsplit("/", 1)[1]):
+            number, _, part = folder.rsplit("/", 2)[1].partition(".part-")
+            if part in ("", "0"):
+                latest[number] = {}
+            latest.setdefault(number, {})[part] = folder
+        folders = [f for number, parts in latest.items() if load is None or number == f"load-{load}" for f in parts.values()]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*latest.values())
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
               partition_by: Sequence[str] | None = None, dynamic: bool = False,

@@ -95,6 +95,25 @@ def test_stream_reads_a_file_and_a_folder_of_parts_alike(spark, run_dir, sf0001)
         assert sum(seen) == raw.count()
 
 
+def test_streamed_surveys_reach_the_raw_layer_once(spark, run_dir, sf0001):
+    folder = f"{run_dir}/responses-{uuid.uuid4().hex[:6]}"
+    payloads = spark.read.parquet(f"{sf0001}/survey_payloads.parquet")
+    store = TableStore.for_source(spark, folder)
+    landed = lambda: store.read_loads("raw", "raw_surveys", schemas.RAW["raw_surveys"])
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    for rest in (0, 1):
+        payloads.where(F.col("payload_id") % 2 == rest).write.mode("append").parquet(f"{folder}/survey_payloads.parquet")
+        streamed = rows(jobs.stream_survey_landing(spark, folder))
+        assert streamed == rows(landed())
+    # the same load landed whole takes the place of its streamed parts
+    assert rows(jobs.land_survey_feed(spark, folder)) == streamed == rows(landed())
+    # a replayed micro-batch replaces its own rows; the first one starts the load anew
+    one = landed().limit(1)
+    for part, want in ((0, 1), (1, 2), (1, 2), (0, 1)):
+        store.write_load(one, "raw", "raw_surveys", jobs.NEW_LOAD, part)
+        assert landed().count() == want
+
+
 def test_job_resumes_where_it_stopped(spark, run_dir, sf0001):
     folder = f"{run_dir}/arrivals-{uuid.uuid4().hex[:6]}"
     raw = RawTables(spark, sf0001).tickets
