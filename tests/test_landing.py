@@ -146,6 +146,16 @@ def test_survey_feed_matches_json_module(spark, data_root):
         assert sorted(r.payload_id for r in decoded.quarantine.collect()) == want_quarantine
 
 
+def test_survey_rows_are_ordered_for_any_response_number(spark):
+    # Made-up responses for the test, with numbers around each power of two.
+    numbers = sorted({sign * ((1 << power) + near) for power in range(1, 54) for near in (-1, 0, 1) for sign in (1, -1)} | {99 * 10**12})
+    made_up = spark.createDataFrame([(n, "e", dt.datetime(2025, 11, 1, 2), 200, '[{"survey_id": "%d"}, {"survey_id": "%d"}]' % (n, n))
+                                     for n in numbers], schemas.SURVEY_PAYLOADS)
+    rows = decode_survey_payloads(made_up, 6, "2025-11-01 03:00:00").rows.select("row_seq", "survey_id").collect()
+    assert len({r.row_seq for r in rows}) == 2 * len(numbers)
+    assert [int(r.survey_id) for r in sorted(rows)] == [n for n in numbers for _ in range(2)]
+
+
 def test_fetch_then_decode_round_trip(spark, run_dir):
     import os
     import uuid
