@@ -114,6 +114,15 @@ def test_streamed_surveys_reach_the_raw_layer_once(spark, run_dir, sf0001):
         assert landed().count() == want
 
 
+def test_streamed_surveys_of_high_response_numbers_land(spark, run_dir, sf0001):
+    folder = f"{run_dir}/responses-{uuid.uuid4().hex[:6]}"
+    payloads = spark.read.parquet(f"{sf0001}/survey_payloads.parquet").withColumn("payload_id", F.col("payload_id") + 10**11)
+    payloads.write.parquet(f"{folder}/survey_payloads.parquet")
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    streamed = rows(jobs.stream_survey_landing(spark, folder))
+    assert streamed and streamed == rows(jobs.land_survey_feed(spark, folder))
+
+
 def test_job_resumes_where_it_stopped(spark, run_dir, sf0001):
     folder = f"{run_dir}/arrivals-{uuid.uuid4().hex[:6]}"
     raw = RawTables(spark, sf0001).tickets
