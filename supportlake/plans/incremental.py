@@ -120,8 +120,9 @@ def apply_load(store: TableStore, load: dict[str, DataFrame], as_of: str, load_i
     recomputed = _with_first_batch(
         _fact_rows(touched_tickets.drop(FIRST_BATCH), touched_surveys, new_departments, as_of), touched_tickets)
 
-    parts = touched_tickets.select(FIRST_BATCH).distinct()
-    kept = _null_safe_semi(fact_base.join(parts, FIRST_BATCH, "left_semi"), affected, "left_anti")
+    # A join on the few partition values would bring a whole partition into one task.
+    parts = [row[FIRST_BATCH] for row in touched_tickets.select(FIRST_BATCH).distinct().collect()]
+    kept = _null_safe_semi(fact_base.where(F.col(FIRST_BATCH).isin(parts)), affected, "left_anti")
     staged = store.write(kept.unionByName(recomputed), "mart", "_fact_base_staged")
     store.write(staged, "mart", "fact_base", partition_by=[FIRST_BATCH], dynamic=True)
     store.write(departments, "state", "departments")
