@@ -123,3 +123,22 @@ def test_partial_writes_leave_earlier_readers_intact(spark, run_dir):
     assert rows(store.read("state", "parts")) == rows(second)
     store.write(frame([]), "state", "parts", partition_by=["load"], dynamic=True)
     assert rows(store.read("state", "parts")) == rows(second)
+
+
+def test_daily_run_lands_responses_of_any_number(spark, run_dir, sf0001, monkeypatch):
+    folder = f"{run_dir}/daily-{uuid.uuid4().hex[:6]}"
+    for name in (*RawTables.NAMES, "survey_payloads", "ticket_csv_lines"):
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        rows = rows.withColumn("payload_id", F.col("payload_id") + 10**11) if name == "survey_payloads" else rows
+        rows.write.parquet(f"{folder}/{name}.parquet")
+
+    class Reached(Exception):
+        pass
+
+    def look(raw, *rest):
+        assert raw.surveys.where(F.col("batch_id") == jobs.NEW_LOAD).count() == jobs.land_survey_feed(spark, sf0001).count() > 0
+        raise Reached
+
+    monkeypatch.setattr(refresh, "refresh_marts", look)
+    with pytest.raises(Reached):
+        jobs.land_and_refresh(spark, folder)
