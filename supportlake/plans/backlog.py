@@ -41,8 +41,10 @@ def agent_backlog_daily(fact: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     how many are open and the oldest creation time among them.
 
     Tickets with the same agent and days are counted before they are expanded
-    by date, so what is expanded grows with agents and days, not tickets."""
+    by date, so what is expanded grows with agents and days, not tickets.  An
+    agent's counts are brought together first: each task then sums the dates of
+    its own agents only."""
     spans = fact.where(F.col("ticket_id").isNotNull()).groupBy("agent_id", "created_date", "resolved_date").agg(
         F.count(F.lit(1)).alias("_tickets"), F.min("created_at").alias("_oldest"))
-    return explode_open_days(spans, dim_calendar).groupBy("calendar_date", "agent_id").agg(
+    return explode_open_days(spans.repartition("agent_id"), dim_calendar).groupBy("calendar_date", "agent_id").agg(
         F.sum("_tickets").alias("open_tickets"), F.min("_oldest").alias("oldest_created_at"))

@@ -40,3 +40,8 @@ def test_filters_reach_the_scan(spark, sf001):
     df = RawTables(spark, sf001).tickets.where(F.col("batch_id") == 5).select("ticket_id")
     plan = _formatted(spark, df)
     assert "PushedFilters: [IsNotNull(batch_id), EqualTo(batch_id,5)]" in plan
+
+
+def test_agent_backlog_sums_dates_where_an_agents_counts_are(spark, sf001):
+    plan = _formatted(spark, jobs.agent_backlog_daily(spark, sf001))
+    assert "hashpartitioning(agent_id" in plan and "hashpartitioning(calendar_date" not in plan
