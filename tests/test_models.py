@@ -37,3 +37,8 @@ def test_forecast_covers_two_weeks(spark, sf001):
     run = models.ticket_volume_forecast(jobs.fct_support_daily(spark, sf001))
     rows = run.predictions.orderBy("forecast_date").collect()
     assert len(rows) == 14 and all(r.predicted_tickets >= 0 for r in rows)
+
+
+def test_scores_start_from_the_stored_fact(spark, sf0001):
+    files = jobs.breach_risk_scores(spark, sf0001).inputFiles()
+    assert any("/models/fact_tickets/" in f for f in files) and not any("raw_tickets" in f for f in files)
