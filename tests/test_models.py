@@ -42,3 +42,10 @@ def test_forecast_covers_two_weeks(spark, sf001):
 def test_scores_start_from_the_stored_fact(spark, sf0001):
     files = jobs.breach_risk_scores(spark, sf0001).inputFiles()
     assert any("/models/fact_tickets/" in f for f in files) and not any("raw_tickets" in f for f in files)
+
+
+def test_more_training_rows_make_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    rows = spark.range(5_000).select(F.col("id").cast("string").alias("ticket_id"))
+    sizes = [r["count"] for r in models.spread(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5_000 and max(sizes) < 200
